@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans import households, labour, profiling
-from tallyloom.sources.tables import read_persons
+from tallyloom.sources import codebook, ingest
+from tallyloom.sources.tables import read_person_table, read_persons, read_table, work_dir, write_by_year
 
 
 # Labour market.
@@ -174,3 +175,62 @@ def approx_distinct_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentinel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.sentinel_profile(read_persons(spark, tables_dir))
+
+
+# Codebooks and deliveries.
+
+def codebook_variables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codebook.codebook_variables(read_table(spark, tables_dir, "codebook_vars"))
+
+
+def codebook_value_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codebook.codebook_value_labels(read_table(spark, tables_dir, "codebook_vars"))
+
+
+def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codebook.data_dictionary(read_persons(spark, tables_dir),
+                                    read_table(spark, tables_dir, "codebook_vars"))
+
+
+def codebook_layout_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codebook.codebook_layout_diff(read_table(spark, tables_dir, "codebook_vars"))
+
+
+def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.decode_all(read_table(spark, tables_dir, "extract_lines"),
+                             read_table(spark, tables_dir, "codebook_vars"))
+
+
+def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.malformed_lines(read_table(spark, tables_dir, "extract_lines"),
+                                  read_table(spark, tables_dir, "codebook_vars"))
+
+
+def raw_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.line_quality(read_table(spark, tables_dir, "extract_lines"),
+                               read_table(spark, tables_dir, "codebook_vars"))
+
+
+def extract_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2019 and 2024 annual-supplement samples with the working variables."""
+    return ingest.extract_subset(
+        read_persons(spark, tables_dir), read_table(spark, tables_dir, "samples"),
+        ["s2019_03a", "s2024_03a"],
+        ["AGE", "SEX", "EDUC", "EMPSTAT", "LABFORCE", "OCC", "IND", "INCWAGE", "UHRSWORKT", "ASECWT"])
+
+
+def dedupe_person_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the deduplicated person table partitioned by year and return it."""
+    persons = read_persons(spark, tables_dir)
+    out = work_dir(spark, "persons-deduplicated")
+    write_by_year(ingest.dedupe_persons(persons), out)
+    return read_person_table(spark, out, columns=persons.columns)
+
+
+def ingest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the newest extract into a fresh folder and return the written table."""
+    base = work_dir(spark, "ingest")
+    report = ingest.ingest_extract(read_table(spark, tables_dir, "extract_lines"),
+                                   read_table(spark, tables_dir, "codebook_vars"),
+                                   f"{base}/persons", f"{base}/quarantine")
+    return read_person_table(spark, report.table_path, columns=report.column_names)
