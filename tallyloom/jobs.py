@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans import households, labour, profiling
+from tallyloom.plans import households, labour, models, panel, profiling, reports, wages
 from tallyloom.sources import codebook, ingest
 from tallyloom.sources.tables import read_person_table, read_persons, read_table, work_dir, write_by_year
 
@@ -234,3 +234,85 @@ def ingest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "codebook_vars"),
                                    f"{base}/persons", f"{base}/quarantine")
     return read_person_table(spark, report.table_path, columns=report.column_names)
+
+
+# Panel of linked persons.
+
+def linked_person_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.linked_person_pairs(read_persons(spark, tables_dir))
+
+
+def employment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.employment_transitions(read_persons(spark, tables_dir))
+
+
+def wage_growth_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.wage_growth_linked(read_persons(spark, tables_dir))
+
+
+def inconsistent_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.inconsistent_links(read_persons(spark, tables_dir))
+
+
+# Wages.
+
+def occupation_wage_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wages.occupation_wage_medians(read_persons(spark, tables_dir))
+
+
+def weighted_wage_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wages.weighted_wage_deciles(read_persons(spark, tables_dir))
+
+
+def weighted_median_wages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wages.weighted_median_wages(read_persons(spark, tables_dir))
+
+
+def wage_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wages.wage_quantiles_approx(read_persons(spark, tables_dir))
+
+
+def wage_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wages.wage_histogram(read_persons(spark, tables_dir))
+
+
+def top_occupations_young_grads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wages.top_occupations_young_grads(read_persons(spark, tables_dir),
+                                             read_table(spark, tables_dir, "codebook_vars"))
+
+
+def real_wages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wages.real_wages(read_persons(spark, tables_dir))
+
+
+def degree_mismatch_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wages.degree_mismatch_by_occupation(read_persons(spark, tables_dir),
+                                               read_table(spark, tables_dir, "codebook_vars"))
+
+
+# Models.
+
+def unemployment_logit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.unemployment_logit(read_persons(spark, tables_dir))
+
+
+def unemployment_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.unemployment_risk_scores(read_persons(spark, tables_dir))
+
+
+def bootstrap_standard_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.bootstrap_standard_errors(read_persons(spark, tables_dir))
+
+
+# Reports.
+
+def labour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.labour_report(read_persons(spark, tables_dir))
+
+
+def findings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.findings_by_year(read_persons(spark, tables_dir))
+
+
+def gap_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.gap_change(read_persons(spark, tables_dir))
