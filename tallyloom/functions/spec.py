@@ -68,3 +68,17 @@ PERSON_COLUMNS = (
     "CPSIDP", "CPSIDV", "ASECWT", "AGE", "SEX", "EMPSTAT", "LABFORCE",
     "OCC", "IND", "UHRSWORKT", "EDUC", "INCWAGE",
 )
+
+
+def person_schema():
+    """Spark schema of the person table: every column bigint except the two weights."""
+    from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+    return StructType([StructField(c, DoubleType() if c in ("ASECWT", "ASECWTH") else LongType())
+                       for c in PERSON_COLUMNS])
+
+
+def lines_schema():
+    """Spark schema of landed extract lines."""
+    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+    return StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
+                       StructField("received_at", TimestampNTZType()), StructField("record", StringType())])

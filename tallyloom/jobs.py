@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans import households, labour, models, panel, profiling, reports, wages
 from tallyloom.sources import codebook, ingest
+from tallyloom.streaming import jobs as streams
 from tallyloom.sources.tables import read_person_table, read_persons, read_table, work_dir, write_by_year
 
 
@@ -316,3 +317,31 @@ def findings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.gap_change(read_persons(spark, tables_dir))
+
+
+# Streams.  Each consumes the table folder as a stream source to the end
+# (available-now trigger) with its checkpoint in a fresh work folder, then
+# returns what the stream wrote.
+
+def stream_ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = work_dir(spark, "stream-ingest")
+    cb = read_table(spark, tables_dir, "codebook_vars")
+    streams.await_all(streams.start_line_ingest(
+        spark, tables_dir, cb, f"{base}/persons", f"{base}/quarantine", f"{base}/checkpoints",
+        file_glob="extract_lines.parquet"))
+    return streams.ingested_table(spark, f"{base}/persons", cb)
+
+
+def stream_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = work_dir(spark, "stream-quality")
+    streams.await_all(streams.start_line_quality(
+        spark, tables_dir, read_table(spark, tables_dir, "codebook_vars"), f"{base}/out",
+        f"{base}/checkpoints", file_glob="extract_lines.parquet"))
+    return streams.line_quality_result(spark, f"{base}/out")
+
+
+def stream_young_unemployment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = work_dir(spark, "stream-rate")
+    streams.await_all([streams.start_young_unemployment(
+        spark, tables_dir, f"{base}/out", f"{base}/checkpoints", file_glob="persons.parquet")])
+    return streams.young_unemployment_result(spark, f"{base}/out")
