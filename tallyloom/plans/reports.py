@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.estimators import rounded_difference
+from tallyloom.functions import predicates as P
+from tallyloom.functions.estimators import exact_median, rounded_difference, weighted_mean, weighted_rate
 from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
 from tallyloom.plans import labour as L
 
@@ -29,21 +30,61 @@ def _long(df: DataFrame, question: str, segment: str | None = None) -> DataFrame
 
 
 def labour_report(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """All eight labour-market answers as one long table: question, year, segment, metric, value."""
-    parts = [
-        _long(L.young_unemployment(persons, spec), "Q1"),
-        _long(L.all_unemployment(persons, spec), "Q2"),
-        _long(L.young_grad_wages(persons, spec), "Q3"),
-        _long(L.young_grad_part_time(persons, spec), "Q4"),
-        _long(L.young_employment_ratio(persons, spec), "Q5"),
-        _long(L.grad_wage_comparison(persons, spec), "Q6"),
-        _long(L.young_unemployment_by_sex(persons, spec), "Q7", segment="sex"),
-        _long(L.unemployment_gap(persons, spec), "Q8"),
+    """All eight labour-market answers as one long table: question, year, segment, metric, value.
+
+    Two scans instead of eight: every per-year answer comes from one
+    aggregation over the whole table, each question's cohort applied inside
+    its aggregates rather than as a row filter, with a count of its cohort
+    rows so that a year appears for a question exactly when its own query
+    would return it.  Only the by-sex answer (Q7), keyed differently, has
+    its own aggregation.  Values equal those of the single-question
+    functions: the same estimators over the same rows.
+    """
+    young, adult = P.young(spec), P.adult(spec)
+    unemp, in_lf, emp = P.unemployed(spec), P.in_labour_force(spec), P.employed(spec)
+    grad_emp = P.graduate(spec) & emp
+    q3 = young & grad_emp & P.valid_wage(spec)
+    q4 = young & grad_emp & P.valid_hours(spec)
+    q6 = grad_emp & P.valid_wage(spec)
+    w = spec.weight
+    young_rate = weighted_rate(unemp & young, in_lf & young, w)
+    adult_rate = weighted_rate(unemp & adult, in_lf & adult, w)
+    per_year = persons.groupBy("YEAR").agg(
+        F.count_if(young).alias("n_young"), F.count_if(adult).alias("n_adult"),
+        F.count_if(q3).alias("n_q3"), F.count_if(q4).alias("n_q4"), F.count_if(q6).alias("n_q6"),
+        young_rate.alias("young_unemp_pct"),
+        adult_rate.alias("all_unemp_pct"),
+        exact_median("INCWAGE", q3).alias("median_wage"),
+        weighted_mean(F.when(q3, F.col("INCWAGE")), w).alias("weighted_mean_wage"),
+        weighted_rate(q4 & P.part_time(spec), q4, w).alias("part_time_pct"),
+        weighted_rate(young & emp, young, w).alias("emp_pop_pct"),
+        exact_median("INCWAGE", q6 & young).alias("young_grad_wage"),
+        exact_median("INCWAGE", q6 & P.established(spec)).alias("estab_grad_wage"))
+    answers = [  # question, metric, column, cohort row count that makes the year present
+        ("Q1", "young_unemp_pct", "young_unemp_pct", "n_young"),
+        ("Q2", "all_unemp_pct", "all_unemp_pct", "n_adult"),
+        ("Q3", "median_wage", "median_wage", "n_q3"),
+        ("Q3", "weighted_mean_wage", "weighted_mean_wage", "n_q3"),
+        ("Q4", "part_time_pct", "part_time_pct", "n_q4"),
+        ("Q5", "emp_pop_pct", "emp_pop_pct", "n_young"),
+        ("Q6", "young_grad_wage", "young_grad_wage", "n_q6"),
+        ("Q6", "estab_grad_wage", "estab_grad_wage", "n_q6"),
+        ("Q8", "young_pct", "young_unemp_pct", "n_adult"),
+        ("Q8", "all_pct", "all_unemp_pct", "n_adult"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = [F.struct(F.lit(q).alias("question"), F.lit(m).alias("metric"),
+                      F.col(c).cast("double").alias("value"), (F.col(n) > 0).alias("present"))
+             for q, m, c, n in answers]
+    gap = rounded_difference(F.col("young_unemp_pct"), F.col("all_unemp_pct"))
+    cells.append(F.struct(F.lit("Q8").alias("question"), F.lit("gap_points").alias("metric"),
+                          gap.cast("double").alias("value"), (F.col("n_adult") > 0).alias("present")))
+    stacked = (per_year.select("YEAR", F.explode(F.array(*cells)).alias("c"))
+               .where("c.present")
+               .select(F.col("c.question").alias("question"), "YEAR",
+                       F.lit(None).cast("string").alias("segment"),
+                       F.col("c.metric").alias("metric"), F.col("c.value").alias("value")))
+    by_sex = _long(L.young_unemployment_by_sex(persons, spec), "Q7", segment="sex")
+    return stacked.unionByName(by_sex)
 
 
 LABOUR_REPORT_SQL = (
