@@ -52,32 +52,39 @@ def describe_columns(persons: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _profile_struct(c: str, exact: bool) -> F.Column:
-    x = F.col(c).cast("double")
-    if exact:
-        distinct = F.count_distinct(x).alias("distinct_count")
-        nulls = F.count_if(x.isNull()).alias("null_count")
-    else:
-        distinct = F.approx_count_distinct(x, 0.01).alias("approx_unique")
-        nulls = F.try_divide(F.lit(100.0) * F.count_if(x.isNull()), F.count(F.lit(1))) \
-            .alias("null_percentage")
-    fields = [F.lit(c).alias("column_name"), F.min(x).alias("min"), F.max(x).alias("max"),
-              distinct, F.avg(x).alias("avg"), F.stddev_samp(x).alias("std")]
-    if not exact:
-        qs = F.percentile_approx(x, [0.25, 0.5, 0.75], 10000)
-        fields += [qs[0].alias("q25"), qs[1].alias("q50"), qs[2].alias("q75")]
-    fields += [F.count(F.lit(1)).alias("count"), nulls]
-    return F.struct(*fields)
+def _long_values(persons: DataFrame) -> DataFrame:
+    """The table unpivoted to (column_name, value) with values as double."""
+    return persons.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+        for c in persons.columns])))
+
+
+def _in_table_order(df: DataFrame, columns: list[str]) -> DataFrame:
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    return df.orderBy(order)
 
 
 def summarize_columns(persons: DataFrame) -> DataFrame:
     """Approximate profile of every column: range, nulls, mean, spread, distinct count, quartiles.
 
     HyperLogLog++ at 1% relative error and quantile sketches keep every
-    aggregation buffer bounded whatever the table size.
+    aggregation buffer bounded whatever the table size.  The table is first
+    unpivoted to (column_name, value) so each row feeds one set of sketches,
+    grouped by column, instead of one wide row of nineteen sets.
     """
-    wide = persons.agg(F.array(*[_profile_struct(c, False) for c in persons.columns]).alias("p"))
-    return wide.select(F.inline("p"))
+    v = F.col("value")
+    qs = F.percentile_approx(v, [0.25, 0.5, 0.75], 10000)
+    prof = (_long_values(persons).groupBy("column_name")
+            .agg(F.min(v).alias("min"), F.max(v).alias("max"),
+                 F.approx_count_distinct(v, 0.01).alias("approx_unique"),
+                 F.avg(v).alias("avg"), F.stddev_samp(v).alias("std"),
+                 qs.alias("qs"), F.count(F.lit(1)).alias("count"),
+                 F.count_if(v.isNull()).alias("nulls")))
+    out = prof.select("column_name", "min", "max", "approx_unique", "avg", "std",
+                      F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("q50"), F.col("qs")[2].alias("q75"),
+                      "count",
+                      F.try_divide(F.lit(100.0) * F.col("nulls"), F.col("count")).alias("null_percentage"))
+    return _in_table_order(out, persons.columns)
 
 
 def summarize_columns_exact(persons: DataFrame) -> DataFrame:
@@ -89,9 +96,7 @@ def summarize_columns_exact(persons: DataFrame) -> DataFrame:
     exact-quantile operator rather than by one task holding a column's values.
     """
     cols = persons.columns
-    long = persons.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-        for c in cols])))
+    long = _long_values(persons)
     stats = (long.groupBy("column_name")
              .agg(F.min("value").alias("min"), F.max("value").alias("max"),
                   F.count_distinct("value").alias("distinct_count"),
@@ -104,11 +109,10 @@ def summarize_columns_exact(persons: DataFrame) -> DataFrame:
              .pivot("q", [0.25, 0.5, 0.75])
              .agg(F.first("value")))
     quart = quart.toDF("column_name", "q25", "q50", "q75")
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
-    return (stats.join(quart, "column_name", "left")
-            .select("column_name", "min", "max", "distinct_count", "avg", "std",
-                    "q25", "q50", "q75", "count", "null_count")
-            .orderBy(order))
+    joined = (stats.join(quart, "column_name", "left")
+              .select("column_name", "min", "max", "distinct_count", "avg", "std",
+                      "q25", "q50", "q75", "count", "null_count"))
+    return _in_table_order(joined, cols)
 
 
 def summarize_columns_exact_sql(columns: list[str]) -> str:
