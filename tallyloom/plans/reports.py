@@ -29,16 +29,12 @@ def _long(df: DataFrame, question: str, segment: str | None = None) -> DataFrame
                      stacked.alias("m")).select("question", "YEAR", "segment", "m.metric", "m.value")
 
 
-def labour_report(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """All eight labour-market answers as one long table: question, year, segment, metric, value.
+def per_year_answers(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Every per-year labour answer from one aggregation over the whole table.
 
-    Two scans instead of eight: every per-year answer comes from one
-    aggregation over the whole table, each question's cohort applied inside
-    its aggregates rather than as a row filter, with a count of its cohort
-    rows so that a year appears for a question exactly when its own query
-    would return it.  Only the by-sex answer (Q7), keyed differently, has
-    its own aggregation.  Values equal those of the single-question
-    functions: the same estimators over the same rows.
+    Each question's cohort is applied inside its aggregates, and a count of
+    its cohort rows (``n_young``, ``n_adult``, ``n_q3``, ``n_q4``, ``n_q6``)
+    tells whether that question's own query would return the year.
     """
     young, adult = P.young(spec), P.adult(spec)
     unemp, in_lf, emp = P.unemployed(spec), P.in_labour_force(spec), P.employed(spec)
@@ -49,7 +45,7 @@ def labour_report(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFr
     w = spec.weight
     young_rate = weighted_rate(unemp & young, in_lf & young, w)
     adult_rate = weighted_rate(unemp & adult, in_lf & adult, w)
-    per_year = persons.groupBy("YEAR").agg(
+    return persons.groupBy("YEAR").agg(
         F.count_if(young).alias("n_young"), F.count_if(adult).alias("n_adult"),
         F.count_if(q3).alias("n_q3"), F.count_if(q4).alias("n_q4"), F.count_if(q6).alias("n_q6"),
         young_rate.alias("young_unemp_pct"),
@@ -60,6 +56,20 @@ def labour_report(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFr
         weighted_rate(young & emp, young, w).alias("emp_pop_pct"),
         exact_median("INCWAGE", q6 & young).alias("young_grad_wage"),
         exact_median("INCWAGE", q6 & P.established(spec)).alias("estab_grad_wage"))
+
+
+def labour_report(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """All eight labour-market answers as one long table: question, year, segment, metric, value.
+
+    Two scans instead of eight: every per-year answer comes from one
+    aggregation over the whole table, each question's cohort applied inside
+    its aggregates rather than as a row filter, with a count of its cohort
+    rows so that a year appears for a question exactly when its own query
+    would return it.  Only the by-sex answer (Q7), keyed differently, has
+    its own aggregation.  Values equal those of the single-question
+    functions: the same estimators over the same rows.
+    """
+    per_year = per_year_answers(persons, spec)
     answers = [  # question, metric, column, cohort row count that makes the year present
         ("Q1", "young_unemp_pct", "young_unemp_pct", "n_young"),
         ("Q2", "all_unemp_pct", "all_unemp_pct", "n_adult"),
@@ -111,19 +121,19 @@ def findings_by_year(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Dat
     """Young rate, adult rate and young graduate median wage, the compared years side by side.
 
     Always three rows in the listed order; a year without a value gives NULL.
+    One scan: the values come from :func:`per_year_answers`.
     """
     y0, y1 = spec.compared_years
-    metrics = ["young_unemp_pct", "all_unemp_pct", "median_wage"]
-    long = (_long(L.young_unemployment(persons, spec), "Q1")
-            .unionByName(_long(L.all_unemployment(persons, spec), "Q2"))
-            .unionByName(_long(L.young_grad_wages(persons, spec).select("YEAR", "median_wage"), "Q3")))
-    return (long.groupBy(F.col("metric"))
-            .agg(F.max(F.when(F.col("YEAR") == y0, F.col("value"))).alias(f"y{y0}"),
-                 F.max(F.when(F.col("YEAR") == y1, F.col("value"))).alias(f"y{y1}"))
-            .join(F.broadcast(persons.sparkSession.createDataFrame(
-                [(m, i) for i, m in enumerate(metrics)], "metric string, _order int")), "metric", "right")
-            .orderBy("_order")
-            .select("metric", f"y{y0}", f"y{y1}"))
+    per_year = per_year_answers(persons, spec)
+    metrics = [("young_unemp_pct", "n_young"), ("all_unemp_pct", "n_adult"), ("median_wage", "n_q3")]
+
+    def pick(metric: str, n: str, year: int):
+        return F.max(F.when((F.col("YEAR") == year) & (F.col(n) > 0), F.col(metric).cast("double")))
+
+    one = per_year.agg(*[pick(m, n, y).alias(f"{m}_{y}") for m, n in metrics for y in (y0, y1)])
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"{m}_{y0}").alias(f"y{y0}"),
+                              F.col(f"{m}_{y1}").alias(f"y{y1}")) for m, _ in metrics])
+    return one.select(F.inline(rows))
 
 
 FINDINGS_BY_YEAR_SQL = (
@@ -142,12 +152,15 @@ UNION ALL SELECT 'median_wage', (SELECT median_wage FROM q3 WHERE YEAR = 2019),
 def gap_change(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Whether the young-versus-adult unemployment gap widened between the compared years.
 
-    A global aggregation over the per-year gaps always yields one row.
+    One scan through :func:`per_year_answers`; the global aggregation over
+    the per-year gaps always yields one row.
     """
     y0, y1 = spec.compared_years
-    gaps = L.unemployment_gap(persons, spec)
-    one = gaps.agg(F.max(F.when(F.col("YEAR") == y0, F.col("gap_points"))).alias(f"gap_{y0}"),
-                   F.max(F.when(F.col("YEAR") == y1, F.col("gap_points"))).alias(f"gap_{y1}"))
+    per_year = per_year_answers(persons, spec)
+    gap = rounded_difference(F.col("young_unemp_pct"), F.col("all_unemp_pct"))
+    present = F.col("n_adult") > 0
+    one = per_year.agg(F.max(F.when((F.col("YEAR") == y0) & present, gap)).alias(f"gap_{y0}"),
+                       F.max(F.when((F.col("YEAR") == y1) & present, gap)).alias(f"gap_{y1}"))
     change = rounded_difference(F.col(f"gap_{y1}"), F.col(f"gap_{y0}"))
     return one.select(f"gap_{y0}", f"gap_{y1}", change.alias("change_points"),
                       (change > 0).alias("widened"))

@@ -62,3 +62,11 @@ def test_linkage_drops_the_unlinkable_id_before_its_exchange(spark):
     plan = _plan(df)
     assert re.search(r"PushedFilters: \[[^\]]*Not\(EqualTo\(CPSIDV,0\)\)", plan)
     assert len(re.findall(r"Exchange hashpartitioning\(CPSIDV", plan)) == 1
+
+
+def test_reports_scan_once_or_twice(spark):
+    from tallyloom.plans import reports as R
+    p = read_persons(spark, tables_dir("sf0.01"))
+    assert _plan(R.findings_by_year(p)).count("FileScan parquet") == 1
+    assert _plan(R.gap_change(p)).count("FileScan parquet") == 1
+    assert _plan(R.labour_report(p)).count("FileScan parquet") == 2
