@@ -22,7 +22,7 @@ from tallyloom.sources.tables import read_table
 
 K1, B = 1.2, 0.75
 SCORE, OVERLAP, SHINGLE = 0.5, 0.8, 5
-ITEM_BLOCK = 16
+ITEM_BLOCK = 4
 # Items of one index; more items are taken in turns, each with a pass over the documents.
 INDEX_ITEMS = 4096
 
@@ -31,6 +31,9 @@ class ItemIndex:
     """Postings of a bounded set of items, their weights' maxima by block, and their word runs."""
 
     def __init__(self, ids: list, questions: list[str | None], answers: list[str | None]):
+        # Neighbours share their most common word, so blocks hold similar items and tight maxima.
+        order = _by_common_word(questions)
+        ids, questions, answers = ([x[i] for i in order] for x in (ids, questions, answers))
         both = pa.array([f"{q or ''} {a or ''}" for q, a in zip(questions, answers, strict=True)], pa.string())
         texts = [words(data, bounds) for _, data, bounds in slices(both, 1 << 62)][0]
         hashes, first = texts
@@ -50,10 +53,10 @@ class ItemIndex:
         self.top = self.best.max(axis=1, initial=0)
         self.questions, self.answers = _runs(questions), _runs(answers)
 
-    def retrieve(self, terms: np.ndarray, threshold: float) -> dict[int, float]:
-        """Items whose score for a passage, given by its distinct terms, reaches the threshold."""
+    def retrieve(self, terms: np.ndarray, blocks: np.ndarray, threshold: float) -> dict[int, float]:
+        """Items of some blocks whose score for a passage's distinct terms reaches the threshold."""
         found = {}
-        for block in np.flatnonzero(self.best[terms].sum(axis=0) >= threshold - 1e-9):
+        for block in blocks:
             at = np.concatenate([np.arange(*self.first[t : t + 2]) for t in terms[self.best[terms, block] > 0]])
             at = at[self.item[at] // ITEM_BLOCK == block]
             scores = np.bincount(self.item[at] - block * ITEM_BLOCK, self.weight[at])
@@ -61,6 +64,14 @@ class ItemIndex:
         return found
 
 
+def _by_common_word(texts: list[str | None]) -> np.ndarray:
+    _, data, bounds = next(slices(pa.array(texts, pa.string()), 1 << 62))
+    hashes, first = words(data, bounds)
+    _, term, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    return np.argsort([max(((count[t], t) for t in term[a:b]), default=(0, 0))[1]
+                       for a, b in zip(first[:-1], first[1:], strict=True)], kind="stable")
+
+
 def _runs(texts: list[str | None]) -> list[np.ndarray]:
     _, data, bounds = next(slices(pa.array(texts, pa.string()), 1 << 62))
     found, at = shingles(*words(data, bounds), SHINGLE)
@@ -94,10 +105,17 @@ def _find(index: ItemIndex, column: pa.Array, score: float, overlap: float) -> I
         most = np.bincount(passage, index.top[term], minlength=passage0[-1])
         ends = np.searchsorted(passage, np.arange(passage0[-1] + 1))
         best: dict[tuple[int, int], float] = {}
-        for p in np.flatnonzero(most >= score - 1e-9):
-            i = int(np.searchsorted(passage0, p, side="right")) - 1
-            for item, value in index.retrieve(term[ends[p] : ends[p + 1]], score).items():
-                best[i, item] = max(value, best.get((i, item), 0))
+        left = np.flatnonzero(most >= score - 1e-9)
+        for some in np.split(left, range(256, len(left), 256)):
+            lengths = ends[some + 1] - ends[some]
+            starts = np.cumsum(lengths) - lengths
+            at = np.arange(lengths.sum()) + np.repeat(ends[some] - starts, lengths)
+            bound = np.add.reduceat(index.best[term[at]], starts) >= score - 1e-9 if len(some) else np.zeros((0, 1))
+            for k in np.flatnonzero(bound.any(axis=1)):
+                i = int(np.searchsorted(passage0, some[k], side="right")) - 1
+                terms = term[ends[some[k]] : ends[some[k] + 1]]
+                for item, value in index.retrieve(terms, np.flatnonzero(bound[k]), score).items():
+                    best[i, item] = max(value, best.get((i, item), 0))
         runs = {}
         for (i, item), value in sorted(best.items()):
             if i not in runs:
@@ -120,10 +138,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, score: float = SCORE, o
     """
     docs = docs.drop("matches")
     items = items.where(F.concat_ws(" ", "question", "answer").rlike(r"[^\x20\x09-\x0D]"))
-    turns = -(-items.count() // INDEX_ITEMS)
-    turn = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(max(2 * turns - 1, 1)))
+    turns = -(-2 * items.count() // INDEX_ITEMS)  # half full on average, as a hash deals the items out
+    turn = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(max(turns, 1)))
     out = docs.withColumn("matches", F.array().cast(MATCHES))
-    for t in range(2 * turns - 1 if turns else 0):
+    for t in range(turns):
         rows = items.where(turn == t).select("item_id", "question", "answer").collect()
         if rows:
             out = _add_matches(out, ItemIndex(*map(list, zip(*rows, strict=True))), score, overlap)
