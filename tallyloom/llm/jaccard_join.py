@@ -39,8 +39,8 @@ def _bucket_ranks(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, dtype=np.int64)
         for batch in batches:
-            for _, found in distinct_shingles(batch.column(0), SHINGLE):
-                np.add.at(total, (found >> _TOP).astype(np.int64), 1)
+            tops = [(found >> _TOP).astype(np.uint16) for _, found in distinct_shingles(batch.column(0), SHINGLE)]
+            total += np.bincount(np.concatenate(tops), minlength=1 << 16)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["bucket", "n"])
 
@@ -154,8 +154,34 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored(rows.join(wanted, "set", "left_semi").dropDuplicates(["set"]), "shingle-sets")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of sets whose similarity is high enough."""
+def _prefix_filter(prefixes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs that can still reach the similarity by what their prefixes share.
+
+    The set whose prefix ends first in the common order has all its matches there, besides
+    those among its remaining shingles.
+    """
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    bits = prefixes.sparkSession.sparkContext.broadcast(_filter_bits(wanted))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_passes(bits.value, batch.column("set").to_numpy())))
+
+    rows = prefixes.select("set", "n", "prefix")
+    rows = stored(rows.mapInArrow(keep, rows.schema).dropDuplicates(["set"]), "pair-prefixes")
+    both = (pairs.join(rows.select(F.col("set").alias("a"), F.col("n").alias("na"), F.col("prefix").alias("x")), "a")
+            .join(rows.select(F.col("set").alias("b"), F.col("n").alias("nb"), F.col("prefix").alias("y")), "b"))
+    # Keys are unsigned: flipping the sign bit restores their order.
+    last = lambda c: F.element_at(c, -1).bitwiseXOR(F.lit(-(1 << 63)))
+    rest = F.when(last("x") <= last("y"), F.col("na") - F.size("x")).otherwise(F.col("nb") - F.size("y"))
+    most = F.size(F.array_intersect("x", "y")) + rest
+    return both.where(most * (100 + PERCENT) >= PERCENT * (F.col("na") + F.col("nb"))).select("a", "b")
+
+
+def _verified(docs: DataFrame, prefixes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets whose similarity is high enough, by their whole texts."""
+    pairs = stored(_prefix_filter(prefixes, stored(pairs, "pairs")), "near-pairs")
+    sets = _whole_sets(docs, pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct())
     both = (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b"))
     same = F.size(F.array_intersect("x", "y"))
@@ -170,7 +196,6 @@ def _set_links(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
     members = stored(members.join(groups, "grp").join(
         postings.select(F.col("grp").alias("_g")).distinct(), F.col("grp") == F.col("_g"), "left")
         .where("_g IS NOT NULL OR first < last").drop("_g"), "members")
-    sets = _whole_sets(docs, members.select("set"))
 
     weight = (postings.join(postings.groupBy("token").agg(F.count("*").alias("df")), "token")
               .groupBy("grp").agg(F.sum("df").alias("weight")))
@@ -181,7 +206,7 @@ def _set_links(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
     to_lead = (pairs.join(members.select("grp", "set"), "grp")
                .join(groups.select(F.col("grp").alias("lead"), "first"), "lead").select(F.col("set").alias("a"), F.col("first").alias("b")))
     in_group = members.where("set > first").select(F.col("set").alias("a"), F.col("first").alias("b"))
-    links = _verified(to_lead.union(in_group).distinct(), sets)
+    links = _verified(docs, prefixes, to_lead.union(in_group).distinct())
 
     # What is still apart: every pair of members with a common shingle, or with a common prefix.
     labels = components(links)
@@ -194,7 +219,7 @@ def _set_links(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
     rest = (apart.alias("p").join(apart.alias("q"), "token")
             .where((F.col("p.component") < F.col("q.component")) & _may_link("p", "q"))
             .select(F.col("p.set").alias("a"), F.col("q.set").alias("b")).distinct())
-    return links.union(_verified(rest, sets))
+    return links.union(_verified(docs, prefixes, rest))
 
 
 def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

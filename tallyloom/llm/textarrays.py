@@ -102,4 +102,5 @@ def distinct_shingles(column: pa.Array, size: int = 5) -> Iterator[tuple[int, np
     for row, data, bounds in slices(column):
         hashes, at = shingles(*words(data, bounds), size)
         for i in range(len(bounds) - 1):
-            yield row + i, np.unique(hashes[at[i] : at[i + 1]])
+            own = np.sort(hashes[at[i] : at[i + 1]])
+            yield row + i, own[np.append(True, own[1:] != own[:-1])] if len(own) else own
