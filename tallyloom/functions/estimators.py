@@ -5,8 +5,8 @@ weights, never of row counts.  Every estimator here is an aggregate
 expression, so several of them share one ``agg`` and one scan; Spark runs a
 partial aggregation on each partition and shuffles only the partial totals.
 
-Weights carry four decimals.  Totals are summed as ``decimal(18,4)`` so that
-they are exact and do not depend on how rows are partitioned (a double sum
+Weights are summed as ``decimal(38,14)``: totals are exact for weights of up
+to 14 decimals and do not depend on how rows are partitioned (a double sum
 can change in its last bits with the partitioning); the result is returned
 as ``double``.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-WEIGHT_DECIMAL = DecimalType(18, 4)
+WEIGHT_DECIMAL = DecimalType(38, 14)
 
 
 def _weight(w: str | Column) -> Column:
@@ -37,7 +37,7 @@ def weight_total(w: str | Column, predicate: Column | None = None) -> Column:
 
 def indicator_weight(w: str | Column, predicate: Column) -> Column:
     """Sum of weight times a 0/1 flag: 0, not NULL, when nothing matches."""
-    x = _weight(w) * F.when(predicate, F.lit(1)).otherwise(F.lit(0))
+    x = F.when(predicate, _weight(w)).otherwise(_weight(F.lit(0)))
     return F.coalesce(F.sum(x), F.lit(0).cast(WEIGHT_DECIMAL)).cast("double")
 
 
@@ -62,8 +62,9 @@ def weighted_share(pred: Column, w: str | Column, digits: int = 1) -> Column:
 def weighted_mean(x: str | Column, w: str | Column, digits: int | None = 0) -> Column:
     """sum(x * w) / sum(w) over rows where both are non-null; NULL for a zero total."""
     xc = F.col(x) if isinstance(x, str) else x
-    wd = _weight(w)
-    num = F.sum(xc.cast(DecimalType(20, 0)) * wd).cast("double")
+    # More decimals than for totals, as a product of decimals keeps fewer than its factors.
+    wd = (F.col(w) if isinstance(w, str) else w).cast(DecimalType(38, 20))
+    num = F.sum(xc.cast(DecimalType(11, 0)) * wd).cast("double")
     den = F.sum(F.when(xc.isNotNull(), wd)).cast("double")
     out = F.try_divide(num, den)
     return out if digits is None else F.round(out, digits)

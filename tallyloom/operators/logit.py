@@ -20,44 +20,56 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.estimators import WEIGHT_DECIMAL
+
 
 def cell_totals(df: DataFrame, terms: Sequence[tuple[str, Column]], outcome: Column,
                 weight: Column) -> DataFrame:
     """Per distinct indicator combination: total weight and weight of positive outcomes."""
-    w = weight.cast("decimal(18,4)")
+    w = weight.cast(WEIGHT_DECIMAL)
     return (df.groupBy(*[t.cast("int").alias(name) for name, t in terms])
             .agg(F.sum(w).cast("double").alias("_w"),
-                 F.sum(F.when(outcome, w).otherwise(F.lit(0).cast("decimal(18,4)"))).cast("double").alias("_wy")))
+                 F.sum(F.when(outcome, w).otherwise(F.lit(0).cast(WEIGHT_DECIMAL))).cast("double").alias("_wy")))
 
 
-def newton_fit(x: np.ndarray, w: np.ndarray, wy: np.ndarray, max_iter: int = 100,
-               tol: float = 1e-10, bound: float = 30.0) -> np.ndarray | None:
+def newton_fit(x: np.ndarray, w: np.ndarray, wy: np.ndarray, max_iter: int = 200,
+               tol: float = 1e-9) -> np.ndarray | None:
     """Maximise sum(wy * eta - w * log(1 + exp(eta))) over beta, eta = x @ beta.
 
-    Returns None when the estimate does not exist (separable data, singular
-    design or divergence).
+    A step that lowers the likelihood is halved until it doesn't, so every finite
+    estimate is reached.  With separable data the steps never shrink, and with a
+    singular design there is no unique estimate: both return None.
     """
+    x, w, wy = x[w > 0], w[w > 0], wy[w > 0]
+    if np.linalg.matrix_rank(x) < x.shape[1]:
+        return None
+    w, wy = w / w.sum(), wy / w.sum()
+
+    def likelihood(beta: np.ndarray) -> float:
+        eta = x @ beta
+        return float(np.sum(wy * eta - w * np.logaddexp(0, eta)))
+
     k = x.shape[1]
     beta = np.zeros(k)
     for _ in range(max_iter):
         eta = x @ beta
-        p = 1.0 / (1.0 + np.exp(-eta))
+        p = np.exp(-np.logaddexp(0, -eta))
         grad = x.T @ (wy - w * p)
         hess = (x * (w * p * (1 - p))[:, None]).T @ x
         try:
             step = np.linalg.solve(hess, grad)
         except np.linalg.LinAlgError:
             return None
-        beta = beta + step
-        if not np.all(np.isfinite(beta)) or np.max(np.abs(beta)) > bound:
+        if not np.all(np.isfinite(step)):
             return None
-        if np.max(np.abs(step)) < tol:
-            break
-    else:
-        return None
-    if np.linalg.matrix_rank(hess) < k:
-        return None
-    return beta
+        # Near the optimum of an ill-conditioned design the step is rounding noise that gains nothing.
+        if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))) or (np.max(np.abs(step)) < 1e-4 and abs(grad @ step) < 1e-18):
+            return beta + step
+        now, size = likelihood(beta), 1.0
+        while likelihood(beta + size * step) < now - 1e-13 and size > 1e-10:
+            size /= 2
+        beta = beta + size * step
+    return None
 
 
 def fit_logit(df: DataFrame, terms: Sequence[tuple[str, Column]], outcome: Column,

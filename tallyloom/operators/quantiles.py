@@ -21,22 +21,22 @@ bounded by the partition size whatever the group sizes.
 
 from __future__ import annotations
 
-import tempfile
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-_W = DecimalType(18, 4)
+from tallyloom.functions.estimators import WEIGHT_DECIMAL
+from tallyloom.sources.tables import work_dir
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the session's checkpoint directory; make a local one only when none is set."""
+    """Checkpoint to the folder the session names; a local session may do without one."""
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyloom-ckpt-"))
+    sc.setCheckpointDir(work_dir(spark, "quantiles"))
 
 
 def _ranked(df: DataFrame, groups: list[str], value: str, measure: Column, partitions: int | None):
@@ -56,11 +56,14 @@ def _ranked(df: DataFrame, groups: list[str], value: str, measure: Column, parti
     totals = part_totals.groupBy(*groups).agg(F.sum("pm").alias("total"))
     running = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    cum = (placed.withColumn("run", F.sum("m").over(running))
-           .join(F.broadcast(offsets), [*groups, "_pid"])
-           .join(F.broadcast(totals), groups)
-           .withColumn("cum", F.col("offset") + F.col("run")))
-    return cum
+    # A group whose key is NULL is a group like any other, so keys are compared null-safely.
+    def same(side: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(f"v.{g}").eqNullSafe(F.col(f"{side}.{g}")) for g in groups], F.lit(True))
+
+    return (placed.withColumn("run", F.sum("m").over(running)).alias("v")
+            .join(offsets.alias("o"), (F.col("v._pid") == F.col("o._pid")) & same("o"))
+            .join(totals.alias("t"), same("t"))
+            .select("v.*", "t.total", (F.col("o.offset") + F.col("v.run")).alias("cum")))
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float],
@@ -103,7 +106,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float
         if weight is None:
             raise ValueError("weighted quantiles need a weight column")
         base = base.where(F.col(weight).isNotNull() & (F.col(weight) > 0))
-        cum = _ranked(base, groups, value, F.sum(F.col(weight).cast(_W)), partitions)
+        cum = _ranked(base, groups, value, F.sum(F.col(weight).cast(WEIGHT_DECIMAL)), partitions)
         with_q = cum.withColumn("q", F.explode(q_arr))
         target = F.col("q").cast(DecimalType(6, 5)) * F.col("total")
         hit = (F.col("cum") - F.col("m") < target) & (F.col("cum") >= target)

@@ -9,7 +9,7 @@ HyperLogLog and quantile sketches of bounded size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -53,12 +53,23 @@ def describe_columns(persons: DataFrame) -> DataFrame:
 
 
 def _long_values(persons: DataFrame) -> DataFrame:
-    """The table unpivoted to (column_name, value) with values as double."""
+    """The table unpivoted to (column_name, value, whole).
+
+    ``value`` is a double; ``whole`` keeps integers as they are, because ids above
+    2**53 would merge as doubles.
+    """
+    whole = {c for c, kind in persons.dtypes if kind != "double"}
     return persons.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"),
+                 (F.col(c) if c in whole else F.lit(None)).cast("bigint").alias("whole"))
         for c in persons.columns])))
 
 
+def _distinct_key() -> Column:
+    """What counts as one value: NULL for a NULL, else the integer and the double."""
+    return F.when(F.col("value").isNotNull(), F.struct("whole", "value"))
+
+
 def _in_table_order(df: DataFrame, columns: list[str]) -> DataFrame:
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return df.orderBy(order)
@@ -76,7 +87,7 @@ def summarize_columns(persons: DataFrame) -> DataFrame:
     qs = F.percentile_approx(v, [0.25, 0.5, 0.75], 10000)
     prof = (_long_values(persons).groupBy("column_name")
             .agg(F.min(v).alias("min"), F.max(v).alias("max"),
-                 F.approx_count_distinct(v, 0.01).alias("approx_unique"),
+                 F.approx_count_distinct(F.when(v.isNotNull(), F.xxhash64("whole", v)), 0.01).alias("approx_unique"),
                  F.avg(v).alias("avg"), F.stddev_samp(v).alias("std"),
                  qs.alias("qs"), F.count(F.lit(1)).alias("count"),
                  F.count_if(v.isNull()).alias("nulls")))
@@ -99,7 +110,7 @@ def summarize_columns_exact(persons: DataFrame) -> DataFrame:
     long = _long_values(persons)
     stats = (long.groupBy("column_name")
              .agg(F.min("value").alias("min"), F.max("value").alias("max"),
-                  F.count_distinct("value").alias("distinct_count"),
+                  F.count_distinct(_distinct_key()).alias("distinct_count"),
                   F.avg("value").alias("avg"), F.stddev_samp("value").alias("std"),
                   F.count(F.lit(1)).alias("count"),
                   F.count_if(F.col("value").isNull()).alias("null_count")))
@@ -121,7 +132,7 @@ def summarize_columns_exact_sql(columns: list[str]) -> str:
     for c in columns:
         v = f"CAST({c} AS DOUBLE)"
         parts.append(f"""SELECT '{c}' AS column_name, MIN({v}) AS min, MAX({v}) AS max,
-  COUNT(DISTINCT {v}) AS distinct_count, AVG({v}) AS avg, STDDEV_SAMP({v}) AS std,
+  COUNT(DISTINCT {c}) AS distinct_count, AVG({v}) AS avg, STDDEV_SAMP({v}) AS std,
   QUANTILE_CONT({v}, 0.25) AS q25, QUANTILE_CONT({v}, 0.5) AS q50, QUANTILE_CONT({v}, 0.75) AS q75,
   COUNT(*) AS count, CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count
 FROM persons""")
@@ -181,9 +192,9 @@ GROUP_COUNTS_SQL = "SELECT YEAR, COUNT(*) AS rows FROM persons GROUP BY YEAR"
 
 def approx_distinct_persons(persons: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct linkable persons per year (1% relative error)."""
-    return (persons.where(F.col("CPSIDP") != 0)
-            .groupBy("YEAR")
-            .agg(F.approx_count_distinct("CPSIDP", rsd).alias("approx_persons"))
+    linkable = F.when(F.col("CPSIDP") != 0, F.col("CPSIDP"))
+    return (persons.groupBy("YEAR")
+            .agg(F.approx_count_distinct(linkable, rsd).alias("approx_persons"))
             .orderBy("YEAR"))
 
 

@@ -97,26 +97,6 @@ def labour_report(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFr
     return stacked.unionByName(by_sex)
 
 
-LABOUR_REPORT_SQL = (
-    "WITH q1 AS (" + L.YOUNG_UNEMPLOYMENT_SQL + "), q2 AS (" + L.ALL_UNEMPLOYMENT_SQL
-    + "), q3 AS (" + L.YOUNG_GRAD_WAGES_SQL + "), q4 AS (" + L.YOUNG_GRAD_PART_TIME_SQL
-    + "), q5 AS (" + L.YOUNG_EMPLOYMENT_RATIO_SQL + "), q6 AS (" + L.GRAD_WAGE_COMPARISON_SQL
-    + "), q7 AS (" + L.YOUNG_UNEMPLOYMENT_BY_SEX_SQL + "), q8 AS (" + L.UNEMPLOYMENT_GAP_SQL + """)
-SELECT 'Q1' AS question, YEAR, NULL::VARCHAR AS segment, 'young_unemp_pct' AS metric, young_unemp_pct::DOUBLE AS value FROM q1
-UNION ALL SELECT 'Q2', YEAR, NULL, 'all_unemp_pct', all_unemp_pct FROM q2
-UNION ALL SELECT 'Q3', YEAR, NULL, 'median_wage', median_wage FROM q3
-UNION ALL SELECT 'Q3', YEAR, NULL, 'weighted_mean_wage', weighted_mean_wage FROM q3
-UNION ALL SELECT 'Q4', YEAR, NULL, 'part_time_pct', part_time_pct FROM q4
-UNION ALL SELECT 'Q5', YEAR, NULL, 'emp_pop_pct', emp_pop_pct FROM q5
-UNION ALL SELECT 'Q6', YEAR, NULL, 'young_grad_wage', young_grad_wage FROM q6
-UNION ALL SELECT 'Q6', YEAR, NULL, 'estab_grad_wage', estab_grad_wage FROM q6
-UNION ALL SELECT 'Q7', YEAR, sex, 'unemp_pct', unemp_pct FROM q7
-UNION ALL SELECT 'Q8', YEAR, NULL, 'young_pct', young_pct FROM q8
-UNION ALL SELECT 'Q8', YEAR, NULL, 'all_pct', all_pct FROM q8
-UNION ALL SELECT 'Q8', YEAR, NULL, 'gap_points', gap_points FROM q8
-""")
-
-
 def findings_by_year(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Young rate, adult rate and young graduate median wage, the compared years side by side.
 
@@ -136,19 +116,6 @@ def findings_by_year(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Dat
     return one.select(F.inline(rows))
 
 
-FINDINGS_BY_YEAR_SQL = (
-    "WITH q1 AS (" + L.YOUNG_UNEMPLOYMENT_SQL + "), q2 AS (" + L.ALL_UNEMPLOYMENT_SQL
-    + "), q3 AS (" + L.YOUNG_GRAD_WAGES_SQL + """)
-SELECT 'young_unemp_pct' AS metric,
-  (SELECT young_unemp_pct FROM q1 WHERE YEAR = 2019)::DOUBLE AS y2019,
-  (SELECT young_unemp_pct FROM q1 WHERE YEAR = 2024)::DOUBLE AS y2024
-UNION ALL SELECT 'all_unemp_pct', (SELECT all_unemp_pct FROM q2 WHERE YEAR = 2019),
-  (SELECT all_unemp_pct FROM q2 WHERE YEAR = 2024)
-UNION ALL SELECT 'median_wage', (SELECT median_wage FROM q3 WHERE YEAR = 2019),
-  (SELECT median_wage FROM q3 WHERE YEAR = 2024)
-""")
-
-
 def gap_change(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Whether the young-versus-adult unemployment gap widened between the compared years.
 
@@ -165,10 +132,3 @@ def gap_change(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame
     return one.select(f"gap_{y0}", f"gap_{y1}", change.alias("change_points"),
                       (change > 0).alias("widened"))
 
-
-GAP_CHANGE_SQL = "WITH g AS (" + L.UNEMPLOYMENT_GAP_SQL + """)
-SELECT g19 AS gap_2019, g24 AS gap_2024, ROUND(g24 - g19, 1) AS change_points,
-  ROUND(g24 - g19, 1) > 0 AS widened
-FROM (SELECT MAX(gap_points) FILTER (WHERE YEAR = 2019) AS g19,
-             MAX(gap_points) FILTER (WHERE YEAR = 2024) AS g24 FROM g)
-"""

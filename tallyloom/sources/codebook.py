@@ -143,7 +143,7 @@ def codebook_value_labels(codebook_vars: DataFrame) -> DataFrame:
     code = F.col("c.code")
     return entries.select(
         "codebook_file", "var_name", code.alias("code"),
-        F.when(code.rlike("^[0-9]+$"), F.expr("try_cast(c.code AS BIGINT)")).alias("code_value"),
+        F.when(code.rlike(r"\A[0-9]+\z"), F.expr("try_cast(c.code AS BIGINT)")).alias("code_value"),
         F.col("c.label").alias("label"))
 
 

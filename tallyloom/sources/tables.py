@@ -54,15 +54,17 @@ def require_weight(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def write_by_year(df: DataFrame, path: str, spec: SurveySpec = DEFAULT_SPEC,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "overwrite", only_delivered_years: bool = False) -> None:
     """Write a person table partitioned by survey year.
 
     Rows are clustered by year inside each task instead of shuffled on the
     year: a shuffle on a handful of year values would leave only that many
-    busy tasks.
+    busy tasks.  An overwrite replaces the whole table, whatever the session's
+    setting, or with ``only_delivered_years`` just the years among the rows.
     """
     (df.sortWithinPartitions(spec.year)
        .write.mode(mode)
+       .option("partitionOverwriteMode", "dynamic" if only_delivered_years else "static")
        .partitionBy(spec.year)
        .parquet(path))
 
@@ -71,13 +73,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for job output and streaming checkpoints.
 
     Taken under the cluster's shared ``spark.checkpoint.dir`` when it is set.
-    Only when it is unset (a local session) is a local temporary folder made
-    and registered as the checkpoint directory.
+    A local session that sets none gets a temporary folder, registered as the
+    checkpoint directory; on a cluster the executors couldn't share it, so there
+    an unset folder is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="tallyloom-")
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
