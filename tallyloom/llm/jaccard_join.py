@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.filters import filter_bits, passes
 from tallyloom.llm.graph import components
 from tallyloom.llm.storage import stored
 from tallyloom.llm.textarrays import distinct_shingles, mix
@@ -30,7 +31,6 @@ PERCENT = 80
 # Shingles are counted by their first 16 bits; a common one lifts its whole bucket.
 _TOP = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
-FILTER_BITS = 1 << 25
 
 
 def _bucket_ranks(texts: DataFrame) -> np.ndarray:
@@ -56,19 +56,6 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return np.asarray(x, dtype=np.uint64).view(np.int64)
 
 
-def shingle_signatures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``_n``, its shingles, and ``_set``, a 64-bit signature of the whole set."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [(len(x), np.add.reduce(mix(x))) for _, x in distinct_shingles(batch.column(text), SHINGLE)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([n for n, _ in sets], pa.int64()), pa.array(_signed([s for _, s in sets]))],
-                schema=pa.schema([*batch.schema, ("_n", pa.int64()), ("_set", pa.int64())]))
-
-    return docs.mapInArrow(sign, docs.select("*", F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_set")).schema)
-
-
 def _prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     """``doc_id``, set size and signature, group signature and prefix of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -94,28 +81,12 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
         prefixes, "doc_id long, n long, set long, grp long, prefix array<long>")
 
 
-def _filter_bits(keys: DataFrame) -> np.ndarray:
-    """A filter of fixed size over the hashes in the only column: each sets one bit."""
-    key = F.col(keys.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1))
-    rows = keys.select(F.shiftright(key, 6).cast("int").alias("word"), F.lit(1).cast("long").alias("one"),
-                       key.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-    rows = rows.groupBy("word").agg(F.expr("bit_or(shiftleft(one, bit))").alias("bits")).toArrow()
-    out = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    out[rows.column("word").to_numpy()] = rows.column("bits").to_numpy()
-    return out
-
-
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    key = keys & (FILTER_BITS - 1)
-    return (bits[key >> 6] >> (key & 63)) & 1 == 1
-
-
 def _postings(prefixes: DataFrame) -> DataFrame:
     """``token, grp, n, pos`` of the shingles that several groups have in their prefix."""
     shared = (prefixes.select(F.explode("prefix").alias("token"), "grp").groupBy("token")
               .agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi").select("token"))
     shared = stored(shared, "shared-shingles")
-    bits = prefixes.sparkSession.sparkContext.broadcast(_filter_bits(shared))
+    bits = prefixes.sparkSession.sparkContext.broadcast(filter_bits(shared))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +94,7 @@ def _postings(prefixes: DataFrame) -> DataFrame:
             tokens, lengths = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
             row = np.repeat(np.arange(len(lengths)), lengths)
             pos = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            found = np.flatnonzero(_passes(bits.value, tokens))
+            found = np.flatnonzero(passes(bits.value, tokens))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(tokens[found]), *(batch.column(c).take(pa.array(row[found])) for c in ("grp", "n")),
                  pa.array(pos[found])], ["token", "grp", "n", "pos"])
@@ -141,13 +112,13 @@ def _may_link(a: str, b: str) -> Column:
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set, shingles`` of the sets in ``wanted``, each once."""
-    bits = docs.sparkSession.sparkContext.broadcast(_filter_bits(wanted))
+    bits = docs.sparkSession.sparkContext.broadcast(filter_bits(wanted))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [x for _, x in distinct_shingles(batch.column("text"), SHINGLE)]
             names = _signed([np.add.reduce(mix(x)) for x in sets])
-            for i in np.flatnonzero(_passes(bits.value, names)):
+            for i in np.flatnonzero(passes(bits.value, names)):
                 yield pa.RecordBatch.from_arrays([pa.array(names[i : i + 1]), pa.array([_signed(sets[i])])], ["set", "shingles"])
 
     rows = docs.select("text").mapInArrow(collect, "set long, shingles array<long>")
@@ -161,11 +132,11 @@ def _prefix_filter(prefixes: DataFrame, pairs: DataFrame) -> DataFrame:
     those among its remaining shingles.
     """
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    bits = prefixes.sparkSession.sparkContext.broadcast(_filter_bits(wanted))
+    bits = prefixes.sparkSession.sparkContext.broadcast(filter_bits(wanted))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_passes(bits.value, batch.column("set").to_numpy())))
+            yield batch.filter(pa.array(passes(bits.value, batch.column("set").to_numpy())))
 
     rows = prefixes.select("set", "n", "prefix")
     rows = stored(rows.mapInArrow(keep, rows.schema).dropDuplicates(["set"]), "pair-prefixes")
@@ -226,8 +197,8 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Components of documents that link directly or through others.
 
     Returns a row for each document, ``doc_id, n_shingles, set, component_id`` with the smallest
-    id of the component, and a row for each component, ``component_id, set, doc_id``, that names
-    the document to keep.  A text with fewer than five words is one shingle; a null text and one
+    id of the component, and a row for each set, ``set, component_id, keep, size``, with the set
+    that holds this id and the component's number of documents.  A text with fewer than five words is one shingle; a null text and one
     without words have an empty set and stay alone.  Equal sets share a signature, so copies
     never form pairs.  Two different sets get the same 64-bit signature with odds of one in
     10**19.  A null id is never the smallest; a component of null ids has a null name.
@@ -235,15 +206,17 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = stored(_prefixes(docs, _bucket_ranks(docs.select("text"))), "prefixes")
     labels = components(_set_links(docs, rows))
     full = rows.where("n > 0")
-    sets = full.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(labels, F.col("set") == F.col("id"), "left").select(
-        "set", "doc_id", F.coalesce("component", "set").alias("component"))
-    first = sets.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "set")).alias("keep")).select(
-        "component", F.col("keep.doc_id").alias("component_id"), F.col("keep.set").alias("keep"))
-    named = stored(sets.drop("doc_id").join(first, "component"), "components")
+    sets = (full.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+            .join(labels, F.col("set") == F.col("id"), "left")
+            .select("set", "doc_id", "copies", F.coalesce("component", "set").alias("component")))
+    first = sets.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "set")).alias("keep"),
+                                          F.sum("copies").alias("size")).select(
+        "component", F.col("keep.doc_id").alias("component_id"), F.col("keep.set").alias("keep"), "size")
+    named = stored(sets.select("set", "component").join(first, "component").drop("component"), "components")
     linked = full.select("doc_id", "n", "set").join(named.select("set", "component_id"), "set")
     alone = rows.where("n = 0").select("set", "doc_id", "n", F.col("doc_id").alias("component_id"))
     return (linked.unionByName(alone).select("doc_id", F.col("n").alias("n_shingles"), "set", "component_id"),
-            named.where("set = keep").select("component_id", "set", F.col("component_id").alias("doc_id")))
+            named)
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
@@ -251,12 +224,23 @@ def keep_one(docs: DataFrame) -> DataFrame:
 
     Documents without words all stay.  Names that start with ``_`` are reserved.
     """
-    _, keep = near_duplicates(docs)
-    signed = shingle_signatures(docs)
-    keep = keep.select(F.col("set").alias("_keep"), F.col("doc_id").alias("_id"))
-    kept = (signed.where("_n > 0").join(keep, (F.col("_set") == F.col("_keep")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    _, sets = near_duplicates(docs)
+    crowded = docs.sparkSession.sparkContext.broadcast(filter_bits(sets.where("size > 1").select("set")))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(x) > 0, np.add.reduce(mix(x))) for _, x in distinct_shingles(batch.column("text"), SHINGLE)]
+            names = _signed([name for _, name in found])
+            shared = np.array([full for full, _ in found], dtype=bool) & passes(crowded.value, names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names), pa.array(shared)],
+                                             schema=pa.schema([*batch.schema, ("_set", pa.int64()), ("_shared", pa.bool_())]))
+
+    # Only texts that may have company are moved; all others stay where they are.
+    signed = docs.mapInArrow(sign, docs.select("*", F.lit(0).cast("long").alias("_set"), F.lit(True).alias("_shared")).schema)
+    keep = sets.where("set = keep").select(F.col("set").alias("_keep"), F.col("component_id").alias("_id"))
+    kept = (signed.where("_shared").join(keep, (F.col("_set") == F.col("_keep")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
             .dropDuplicates(["_set", "doc_id"]))
-    return kept.union(signed.where("_n = 0")).select(*docs.columns)
+    return kept.union(signed.where("NOT _shared")).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ def shard_rows(docs: DataFrame, shards: int = 8, seed: int = 29) -> DataFrame:
         [(b, [int(x) for x in np.cumsum(line)]) for b, line in zip(order, matrix, strict=True)],
         "_shard_block long, _shard_ends array<long>")
     nth = F.col("_shard_row").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
-    dealt = (blocks.join(bounds, block == F.col("_shard_block"))
+    # At most MAX_BLOCKS short lists; without the hint the whole texts would be shuffled for them.
+    dealt = (blocks.join(F.broadcast(bounds), block == F.col("_shard_block"))
              .withColumn("shard", F.size(F.filter("_shard_ends", lambda end: end <= nth)).cast("int"))
              .drop("_shard_block", "_shard_ends"))
     # The second permutation orders a shard by a new hash; its leading part names the cell,
