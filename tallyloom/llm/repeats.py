@@ -22,7 +22,9 @@ from tallyloom.llm.textarrays import mix, powers, prefix_sums, slices
 from tallyloom.sources.tables import read_table
 
 LENGTH = 400
-ANCHOR = 256
+ANCHOR = 320
+# Values that a task gathers before it hands them on.
+HELD = 1 << 19
 
 
 def _sliding(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -79,11 +81,19 @@ def _rows(docs: DataFrame, make, columns: str) -> DataFrame:
     names = columns.split()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [make(data) for _, data in _texts(batch.column(0)) if len(data) >= LENGTH]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.uint64, copy=False).view(np.int64))
-                                                  for x in zip(*found, strict=True)], names)
+        found, held = [], 0
+        for data in (d for batch in batches for _, d in _texts(batch.column(0)) if len(d) >= LENGTH):
+            found.append(make(data))
+            held += len(found[-1][0])
+            if held >= HELD:
+                yield together(found)
+                found, held = [], 0
+        if found:
+            yield together(found)
+
+    def together(found: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.uint64, copy=False).view(np.int64))
+                                           for x in zip(*found, strict=True)], names)
 
     return docs.select("text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
@@ -101,12 +111,19 @@ def _repeated_spans(docs: DataFrame) -> DataFrame:
         return runs.anchor[own], runs.whole[own], runs.first[own], runs.count[own], np.full(len(own), _key(data)).view(np.uint64)
 
     runs = stored(_rows(docs, shared_runs, "anchor whole first count key"), "runs")
-    kinds = stored(runs.groupBy("anchor", "whole").agg(F.count("*").alias("n")), "run-kinds")
-    mixed = share(filter_bits(kinds.where("n = 1").select("anchor")))
+    kinds = stored(runs.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("key").alias("key")), "run-kinds")
+    # Runs that differ from all others, and one copy of each run that they may share a string with.
+    name = F.col("whole").bitwiseXOR(F.col("key")).alias("name")
+    alone = kinds.where("n = 1")
+    lonely = share(filter_bits(alone.select(name)))
+    partners = share(filter_bits(kinds.join(alone.select("anchor").distinct(), "anchor", "left_semi").select(name)))
+
+    def chosen(runs: Runs, data: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(passes(twice.value, signed(runs.anchor)) & passes(bits, signed(runs.whole) ^ _key(data)))
 
     def strings(data: np.ndarray):
         runs = Runs(data)
-        text, at, own = runs.strings(np.flatnonzero(passes(mixed.value, signed(runs.anchor)) & passes(twice.value, signed(runs.anchor))))
+        text, _, own = runs.strings(chosen(runs, data, partners.value))
         return text, own
 
     repeated = stored(_rows(docs, strings, "string own").groupBy("string").agg(F.min("own").alias("lo"), F.max("own").alias("hi"))
@@ -115,7 +132,7 @@ def _repeated_spans(docs: DataFrame) -> DataFrame:
 
     def places(data: np.ndarray):
         runs = Runs(data)
-        text, at, _ = runs.strings(np.flatnonzero(passes(mixed.value, signed(runs.anchor)) & passes(twice.value, signed(runs.anchor))))
+        text, at, _ = runs.strings(chosen(runs, data, lonely.value))
         found = np.flatnonzero(passes(again.value, signed(text)))
         return text[found], at[found], np.full(len(found), _key(data)).view(np.uint64)
 
