@@ -163,10 +163,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, counts, kept = [], [], [], []
-            for (_, data), own in zip(_texts(batch.column("text")), batch.column("_spans").to_pylist(), strict=True):
+            spans = batch.column("_spans")
+            ends = np.cumsum(spans.value_lengths().fill_null(0).to_numpy())
+            first, last = (spans.flatten().field(c).to_numpy() for c in ("at", "to"))
+            for row, data in _texts(batch.column("text")):
+                own = slice(ends[row - 1] if row else 0, ends[row])
                 edges = np.zeros(len(data) + 1, dtype=np.int64)
-                np.add.at(edges, [s["at"] for s in own or []], 1)
-                np.add.at(edges, [s["to"] + LENGTH for s in own or []], -1)
+                np.add.at(edges, first[own], 1)
+                np.add.at(edges, last[own] + LENGTH, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
