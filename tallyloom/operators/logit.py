@@ -65,7 +65,8 @@ def newton_fit(x: np.ndarray, w: np.ndarray, wy: np.ndarray, max_iter: int = 200
         # Near the optimum of an ill-conditioned design the step is rounding noise that gains nothing.
         if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))) or (np.max(np.abs(step)) < 1e-4 and abs(grad @ step) < 1e-18):
             return beta + step
-        now, size = likelihood(beta), 1.0
+        # A long step from a flat spot can end on another flat spot far beyond the optimum.
+        now, size = likelihood(beta), min(1.0, 2.0 / np.max(np.abs(step)))
         while likelihood(beta + size * step) < now - 1e-13 and size > 1e-10:
             size /= 2
         beta = beta + size * step
