@@ -319,6 +319,14 @@ def gap_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.gap_change(read_persons(spark, tables_dir))
 
 
+def grad_wage_gap_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.grad_wage_gap_change(read_persons(spark, tables_dir))
+
+
+def household_weight_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return households.household_weight_totals(read_persons(spark, tables_dir))
+
+
 # Streams.  Each consumes the table folder as a stream source to the end
 # (available-now trigger) with its checkpoint in a fresh work folder, then
 # returns what the stream wrote.

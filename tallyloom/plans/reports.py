@@ -132,3 +132,15 @@ def gap_change(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame
     return one.select(f"gap_{y0}", f"gap_{y1}", change.alias("change_points"),
                       (change > 0).alias("widened"))
 
+
+def grad_wage_gap_change(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Gap between established and young graduates' median wages in both compared years, in one row.
+
+    A year without one of the medians has no gap, and then there is no change either.
+    """
+    first, last = spec.compared_years
+    wages = L.grad_wage_comparison(persons.where(F.col("YEAR").isin(first, last)), spec)
+    gap = F.col("estab_grad_wage") - F.col("young_grad_wage")
+    gaps = wages.agg(*[F.max(F.when(F.col("YEAR") == y, gap)).cast("double").alias(f"gap_{y}") for y in (first, last)])
+    change = F.col(f"gap_{last}") - F.col(f"gap_{first}")
+    return gaps.withColumn("change_dollars", change).withColumn("widened", F.col("change_dollars") > 0)

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.plans import labour as L
+from tallyloom.plans.households import household_weight_totals
 from tallyloom.plans.profiling import approx_distinct_persons, summarize_columns_exact
+from tallyloom.plans.reports import grad_wage_gap_change
 from tallyloom.sources.codebook import codebook_value_labels
 from tallyloom.sources.tables import write_by_year
 
@@ -58,6 +60,16 @@ def test_answers(persons, question):
     assert [tuple(r) for r in question(persons).collect()] == ANSWERS[question]
 
 
+def test_wage_gap_needs_both_medians(persons):
+    assert tuple(grad_wage_gap_change(persons).first()) == (52499.0, None, None, None)
+
+
+def test_household_delivered_twice_counts_once(spark):
+    rows = [(2020, 1, 2.5, 1.0), (2020, 1, None, 2.0), (2020, 1, 2.5, 1.0), (2020, 2, None, None), (2021, 1, None, None)]
+    table = spark.createDataFrame(rows, "YEAR long, SERIAL long, ASECWTH double, ASECWT double")
+    assert [tuple(r) for r in household_weight_totals(table).collect()] == [(2020, 2, 1, 2.5, 4.0), (2021, 1, 1, None, None)]
+
+
 @pytest.mark.parametrize("factor", [1e-9, 1 / 3, 1e11])
 @pytest.mark.parametrize("question", [L.young_unemployment, L.all_unemployment, L.young_grad_part_time, L.young_employment_ratio,
                                       L.young_grad_wages], ids=lambda f: f.__name__)
