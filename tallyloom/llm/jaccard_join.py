@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.filters import filter_bits, passes
 from tallyloom.llm.graph import components
 from tallyloom.llm.storage import stored
-from tallyloom.llm.textarrays import distinct_shingles, mix
+from tallyloom.llm.textarrays import distinct_shingles, frees_memory, mix
 from tallyloom.sources.tables import read_table
 
 SHINGLE = 5
@@ -36,6 +36,7 @@ _LOW = np.uint64((1 << 48) - 1)
 def _bucket_ranks(texts: DataFrame) -> np.ndarray:
     """Rank of each shingle bucket by the number of documents that use it, rarest first."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, dtype=np.int64)
         for batch in batches:
@@ -60,6 +61,7 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     """``doc_id``, set size and signature, group signature and prefix of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
+    @frees_memory
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = shared.value
         for batch in batches:
@@ -88,6 +90,7 @@ def _postings(prefixes: DataFrame) -> DataFrame:
     shared = stored(shared, "shared-shingles")
     bits = prefixes.sparkSession.sparkContext.broadcast(filter_bits(shared))
 
+    @frees_memory
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("prefix")
@@ -114,12 +117,13 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set, shingles`` of the sets in ``wanted``, each once."""
     bits = docs.sparkSession.sparkContext.broadcast(filter_bits(wanted))
 
+    @frees_memory
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [x for _, x in distinct_shingles(batch.column("text"), SHINGLE)]
-            names = _signed([np.add.reduce(mix(x)) for x in sets])
-            for i in np.flatnonzero(passes(bits.value, names)):
-                yield pa.RecordBatch.from_arrays([pa.array(names[i : i + 1]), pa.array([_signed(sets[i])])], ["set", "shingles"])
+            for _, found in distinct_shingles(batch.column("text"), SHINGLE):
+                name = _signed([np.add.reduce(mix(found))])
+                if passes(bits.value, name)[0]:
+                    yield pa.RecordBatch.from_arrays([pa.array(name), pa.array([_signed(found)])], ["set", "shingles"])
 
     rows = docs.select("text").mapInArrow(collect, "set long, shingles array<long>")
     return stored(rows.join(wanted, "set", "left_semi").dropDuplicates(["set"]), "shingle-sets")
@@ -134,6 +138,7 @@ def _prefix_filter(prefixes: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     bits = prefixes.sparkSession.sparkContext.broadcast(filter_bits(wanted))
 
+    @frees_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(passes(bits.value, batch.column("set").to_numpy())))
@@ -227,6 +232,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
     _, sets = near_duplicates(docs)
     crowded = docs.sparkSession.sparkContext.broadcast(filter_bits(sets.where("size > 1").select("set")))
 
+    @frees_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(x) > 0, np.add.reduce(mix(x))) for _, x in distinct_shingles(batch.column("text"), SHINGLE)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.storage import stored
+from tallyloom.llm.textarrays import frees_memory
 from tallyloom.sources.tables import read_table
 
 SYMBOLS = 128
@@ -25,6 +26,11 @@ QUANTILE, MARGIN = 0.99, 1.1
 PIECE = 1 << 20
 
 
+def _texts(column: pa.Array) -> Iterator[str | None]:
+    """One text after another, so that only one is held twice."""
+    return (text.as_py() for text in column)
+
+
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
@@ -67,10 +73,11 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 def train(trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Alphabet and table of log probabilities from a table of ``text``."""
 
+    @frees_memory
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, dtype=np.int64)
         for batch in batches:
-            for text in filter(None, batch.column(0).to_pylist()):
+            for text in filter(None, _texts(batch.column(0))):
                 codes = _codes(text)
                 total += np.bincount(codes[codes < 1 << 16], minlength=1 << 16)
         used = np.flatnonzero(total)
@@ -82,10 +89,11 @@ def train(trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     alphabet[[r["k"] for r in top]] = np.arange(2, len(top) + 2)
     shared = trusted.sparkSession.sparkContext.broadcast(alphabet)
 
+    @frees_memory
     def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS**3, dtype=np.int64)
         for batch in batches:
-            for text in filter(None, batch.column(0).to_pylist()):
+            for text in filter(None, _texts(batch.column(0))):
                 s = _symbols(text, shared.value)
                 np.add.at(total, (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], 1)
         used = np.flatnonzero(total)
@@ -102,11 +110,12 @@ def perplexity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFra
     docs = docs.drop("perplexity")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @frees_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet, table = shared.value
         for batch in batches:
             out = []
-            for text in batch.column("text").to_pylist():
+            for text in _texts(batch.column("text")):
                 total = 0.0
                 for at in range(0, len(text or ""), PIECE):
                     s = _symbols(text[max(at - 2, 0) : at + PIECE], alphabet)[2 if at else 0 :]

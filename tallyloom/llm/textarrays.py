@@ -6,19 +6,30 @@ Words are runs of bytes other than ASCII white space, with A-Z in lower case.  H
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
 
 # Bytes that are turned into arrays at once; a longer text is taken whole.
-SLICE = 1 << 21
+SLICE = 1 << 18
 _BASE = 0x5851F42D4C957F2D
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
 
 
+def frees_memory(make: Callable) -> Callable:
+    """``make`` for mapInArrow, returning Arrow's unused memory after each task: workers outlive their tasks."""
+
+    @wraps(make)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from make(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
