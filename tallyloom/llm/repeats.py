@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.filters import filter_bits, passes
 from tallyloom.llm.storage import stored
-from tallyloom.llm.textarrays import mix, powers, prefix_sums, slices
+from tallyloom.llm.textarrays import frees_memory, mix, powers, prefix_sums, slices
 from tallyloom.sources.tables import read_table
 
 LENGTH = 400
 ANCHOR = 320
 # Values that a task gathers before it hands them on.
-HELD = 1 << 19
+HELD = 1 << 17
 
 
 def _sliding(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -80,6 +80,7 @@ def _rows(docs: DataFrame, make, columns: str) -> DataFrame:
     """Arrays that ``make`` gives for every text of at least LENGTH bytes, as rows of longs."""
     names = columns.split()
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for data in (d for batch in batches for _, d in _texts(batch.column(0)) if len(d) >= LENGTH):
@@ -154,12 +155,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = _repeated_spans(docs)
     touched = docs.sparkSession.sparkContext.broadcast(filter_bits(spans.select("key")))
 
+    @frees_memory
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = np.array([_key(data) for _, data in _texts(batch.column("text"))], dtype=np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys), pa.array(passes(touched.value, keys))],
                                              schema=pa.schema([*batch.schema, ("_key", pa.int64()), ("_touched", pa.bool_())]))
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, counts, kept = [], [], [], []
