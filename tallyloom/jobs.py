@@ -2,15 +2,17 @@
 
 ``tables_dir`` is a folder holding the survey tables as Parquet
 (``persons.parquet``, ``extract_lines.parquet``, ``codebook_vars.parquet``,
-``samples.parquet``).  Each function reads what it needs and returns a lazy
-DataFrame; nothing is collected here.
+``samples.parquet``, ``relationships.parquet``).  Each function reads what it
+needs and returns a DataFrame.  Most are lazy; ingestion, upserts, streams, the
+logistic model and exact quantiles run jobs first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans import households, labour, models, panel, profiling, reports, wages
+from tallyloom.functions.spec import PERSON_COLUMNS
+from tallyloom.plans import change, households, labour, models, panel, profiling, reports, wages
 from tallyloom.sources import codebook, ingest
 from tallyloom.streaming import jobs as streams
 from tallyloom.sources.tables import read_person_table, read_persons, read_table, work_dir, write_by_year
@@ -237,6 +239,25 @@ def ingest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_person_table(spark, report.table_path, columns=report.column_names)
 
 
+def partitioned_copy(spark: SparkSession, tables_dir: str) -> str:
+    """Write the person table partitioned by year into a fresh folder; the published table stays as it is."""
+    path = work_dir(spark, "persons-table")
+    write_by_year(read_persons(spark, tables_dir), path)
+    return path
+
+
+def upsert_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person table after the newest extract has replaced the survey years that it carries."""
+    table = partitioned_copy(spark, tables_dir)
+    ingest.upsert_extract(read_table(spark, tables_dir, "extract_lines"), read_table(spark, tables_dir, "codebook_vars"),
+                          table, f"{table}-quarantine")
+    return read_person_table(spark, table, columns=list(PERSON_COLUMNS))
+
+
+def code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.code_usage(read_persons(spark, tables_dir), read_table(spark, tables_dir, "codebook_vars"))
+
+
 # Panel of linked persons.
 
 def linked_person_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,8 +326,27 @@ def bootstrap_standard_errors(spark: SparkSession, tables_dir: str) -> DataFrame
     return models.bootstrap_standard_errors(read_persons(spark, tables_dir))
 
 
+def unemployment_linearized_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.unemployment_linearized_errors(read_persons(spark, tables_dir))
+
+
+# Change between the compared years.
+
+def young_share_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change.young_share_by_occupation(read_persons(spark, tables_dir), read_table(spark, tables_dir, "codebook_vars"))
+
+
+def young_unemployment_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change.young_unemployment_decomposition(read_persons(spark, tables_dir))
+
+
 # Reports.
 
+def answer_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What publishing the newest extract would change in the labour report."""
+    return reports.answer_revisions(read_persons(spark, tables_dir), upsert_sample(spark, tables_dir))
+
+
 def labour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.labour_report(read_persons(spark, tables_dir))
 
@@ -327,6 +367,10 @@ def household_weight_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return households.household_weight_totals(read_persons(spark, tables_dir))
 
 
+def couple_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return households.couple_earners(read_persons(spark, tables_dir), read_table(spark, tables_dir, "relationships"))
+
+
 # Streams.  Each consumes the table folder as a stream source to the end
 # (available-now trigger) with its checkpoint in a fresh work folder, then
 # returns what the stream wrote.

@@ -1,8 +1,8 @@
 """Linking persons across consecutive surveys.
 
 A person id links rows of different survey years.  A pair is an id with
-exactly one distinct row in year y and exactly one in year y + 1 (repeated
-identical deliveries count once); an id seen in three consecutive years
+exactly one person in year y and exactly one in year y + 1 (rows that share
+the person key are copies and count once); an id seen in three consecutive years
 gives two pairs.
 
 The whole operator runs on one hash exchange on the id: deduplication of
@@ -18,15 +18,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
+
 
 def consecutive_pairs(persons: DataFrame, id_col: str, columns: list[str],
-                      year: str = "YEAR") -> DataFrame:
+                      year: str = "YEAR", spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Before-and-after pairs of ``columns`` for ids linked across consecutive years.
 
     Output: the id, ``year`` (= y), then ``<c>_1`` and ``<c>_2`` for each column.
     """
     linked = persons.where(F.col(id_col).isNotNull() & (F.col(id_col) != 0))
-    rows = linked.repartition(id_col).distinct()
+    needed = dict.fromkeys([id_col, year, *spec.person_key, *columns])
+    rows = linked.select(*needed).repartition(id_col).dropDuplicates(list(dict.fromkeys([id_col, *spec.person_key])))
     per_year = Window.partitionBy(id_col, year)
     single = (rows.withColumn("_n", F.count(F.lit(1)).over(per_year))
               .where(F.col("_n") == 1))

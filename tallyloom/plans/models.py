@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyloom.functions import predicates as P
+from tallyloom.functions.estimators import WEIGHT_DECIMAL, percent
 from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
 from tallyloom.operators.logit import fit_logit, linear_predictor
 from tallyloom.plans.labour import young_unemployment
@@ -105,3 +106,48 @@ def bootstrap_standard_errors(persons: DataFrame, replicates: int = 200, seed: i
                     F.round(F.col("ci")[1], 2).alias("ci_high"))
             .orderBy("YEAR"))
 
+
+
+def unemployment_linearized_errors(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Standard error of the yearly young unemployment rate by Taylor linearisation, in percentage points.
+
+    Households are the sampling units: each adds the square of what its members move the rate by.
+    A year with fewer than two weighted households, or without a rate, has no error.
+    """
+    young, weight = P.young(spec), F.col(spec.weight).cast(WEIGHT_DECIMAL)
+    homes = persons.groupBy(*spec.household_key).agg(
+        F.sum(F.when(young & P.unemployed(spec), weight)).alias("_out"),
+        F.sum(F.when(young & P.in_labour_force(spec), weight)).alias("_all"),
+        F.count(spec.weight).alias("_weights"), F.count_if(young).alias("_young"))
+    years = (homes.groupBy("YEAR")
+             .agg(F.sum("_out").cast("double").alias("_U"), F.sum("_all").cast("double").alias("_D"),
+                  F.count_if(F.col("_weights") > 0).alias("_n"), F.sum("_young").alias("_rows"))
+             .where("_rows > 0"))
+    rate = F.try_divide(F.lit(100.0) * F.col("_U"), F.col("_D"))
+    part = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    moved = F.try_divide(F.lit(100.0) * part("_out") - rate * part("_all"), F.col("_D"))
+    factor = F.try_divide(F.col("_n").cast("double"), F.col("_n") - 1)
+    return (homes.join(F.broadcast(years), "YEAR")  # one row a year
+            .groupBy("YEAR", "_U", "_D", "_n").agg(F.sum(moved * moved).alias("_squares"))
+            .select("YEAR", percent(F.col("_U"), F.col("_D")).alias("young_unemp_pct"),
+                    F.when(F.col("_n") >= 2, F.sqrt(factor * F.col("_squares"))).alias("standard_error"))
+            .orderBy("YEAR"))
+
+
+UNEMPLOYMENT_LINEARIZED_ERRORS_SQL = """
+WITH p AS (
+  SELECT YEAR, SERIAL, ASECWT, AGE BETWEEN 22 AND 27 AS young, COALESCE(ASECWT, 0) AS w,
+    CASE WHEN EMPSTAT IN (20, 21, 22) THEN 1 ELSE 0 END AS u, CASE WHEN LABFORCE = 2 THEN 1 ELSE 0 END AS l
+  FROM persons),
+t AS (
+  SELECT YEAR, SUM(w * l) AS d, 100 * SUM(w * u) / NULLIF(SUM(w * l), 0) AS r, COUNT(ASECWT) FILTER (WHERE u = 1) AS found
+  FROM p WHERE young GROUP BY YEAR),
+n AS (SELECT YEAR, COUNT(DISTINCT SERIAL) AS n FROM p WHERE ASECWT IS NOT NULL GROUP BY YEAR),
+z AS (
+  SELECT YEAR, SERIAL, SUM(w * (100 * u - r * l)) / ANY_VALUE(NULLIF(d, 0)) AS z
+  FROM p JOIN t USING (YEAR) WHERE young GROUP BY YEAR, SERIAL)
+SELECT YEAR, CASE WHEN ANY_VALUE(found) > 0 THEN ROUND(ANY_VALUE(r), 1) END AS young_unemp_pct,
+  CASE WHEN ANY_VALUE(found) > 0 AND ANY_VALUE(n) > 1
+       THEN SQRT(ANY_VALUE(n) / (ANY_VALUE(n) - 1) * SUM(z * z)) END AS standard_error
+FROM z JOIN t USING (YEAR) LEFT JOIN n USING (YEAR) GROUP BY YEAR ORDER BY YEAR
+"""

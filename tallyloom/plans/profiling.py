@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from tallyloom.functions.estimators import weight_total
 from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
 from tallyloom.operators.quantiles import exact_quantiles
+from tallyloom.sources.codebook import codebook_value_labels, newest_codebook
 
 
 def extract_summary(persons: DataFrame) -> DataFrame:
@@ -234,3 +235,48 @@ FROM t GROUP BY ALL ORDER BY YEAR, column_name, code NULLS FIRST
 """
 
 
+
+
+CODED_COLUMNS = ("ASECFLAG", "MONTH", "SEX", "EMPSTAT", "LABFORCE", "OCC", "IND", "EDUC")
+
+
+def code_usage(persons: DataFrame, codebook_vars: DataFrame, columns: tuple[str, ...] = CODED_COLUMNS,
+               spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Every code that the newest codebook lists or the table holds, with its rows, weight and span of years.
+
+    A code is ``used``, ``unused`` (listed only) or ``undocumented`` (held only).
+    """
+    held = (persons.select("YEAR", spec.weight, F.explode(F.array(*[
+                F.struct(F.lit(c).alias("var_name"), F.col(c).cast("bigint").alias("code")) for c in columns])).alias("c"))
+            .where("c.code IS NOT NULL").groupBy("c.var_name", "c.code")
+            .agg(F.count(F.lit(1)).alias("_rows"), weight_total(spec.weight).alias("weighted"),
+                 F.min("YEAR").alias("first_year"), F.max("YEAR").alias("last_year")))
+    listed = (codebook_value_labels(newest_codebook(codebook_vars))
+              .where(F.col("var_name").isin(*columns) & F.col("code_value").isNotNull())
+              .groupBy("var_name", F.col("code_value").alias("code"))
+              .agg(F.min("label").alias("label"), F.lit(True).alias("_listed")))
+    status = (F.when(F.col("_rows").isNull(), "unused").when(F.col("_listed"), "used").otherwise("undocumented"))
+    return held.join(listed, ["var_name", "code"], "full").select(
+        "var_name", "code", "label", F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows"), "weighted", "first_year",
+        "last_year", status.alias("status"))
+
+
+CODE_USAGE_SQL = """
+WITH held AS (
+  SELECT var_name, code, COUNT(*) AS n, CAST(SUM(CAST(ASECWT AS DECIMAL(18,4))) AS DOUBLE) AS weighted,
+    MIN(y) AS first_year, MAX(y) AS last_year
+  FROM (UNPIVOT (SELECT YEAR AS y, ASECWT, ASECFLAG, MONTH, SEX, EMPSTAT, LABFORCE, OCC, IND, EDUC FROM persons)
+        ON ASECFLAG, MONTH, SEX, EMPSTAT, LABFORCE, OCC, IND, EDUC INTO NAME var_name VALUE code)
+  GROUP BY ALL),
+listed AS (
+  SELECT var_name, CAST(c.code AS BIGINT) AS code, MIN(c.label) AS label
+  FROM (SELECT var_name, UNNEST(categories) AS c FROM codebook_vars
+        WHERE codebook_file = (SELECT MAX(codebook_file) FROM codebook_vars))
+  WHERE regexp_full_match(c.code, '[0-9]+')
+    AND var_name IN ('ASECFLAG', 'MONTH', 'SEX', 'EMPSTAT', 'LABFORCE', 'OCC', 'IND', 'EDUC')
+  GROUP BY ALL)
+SELECT COALESCE(h.var_name, l.var_name) AS var_name, COALESCE(h.code, l.code) AS code, label, COALESCE(n, 0) AS rows,
+  weighted, first_year, last_year,
+  CASE WHEN h.code IS NULL THEN 'unused' WHEN l.code IS NULL THEN 'undocumented' ELSE 'used' END AS status
+FROM held h FULL JOIN listed l ON h.var_name = l.var_name AND h.code = l.code
+"""

@@ -104,7 +104,7 @@ def findings_by_year(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Dat
     One scan: the values come from :func:`per_year_answers`.
     """
     y0, y1 = spec.compared_years
-    per_year = per_year_answers(persons, spec)
+    per_year = per_year_answers(persons.where(F.col("YEAR").isin(y0, y1)), spec)
     metrics = [("young_unemp_pct", "n_young"), ("all_unemp_pct", "n_adult"), ("median_wage", "n_q3")]
 
     def pick(metric: str, n: str, year: int):
@@ -123,7 +123,7 @@ def gap_change(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame
     the per-year gaps always yields one row.
     """
     y0, y1 = spec.compared_years
-    per_year = per_year_answers(persons, spec)
+    per_year = per_year_answers(persons.where(F.col("YEAR").isin(y0, y1)), spec)
     gap = rounded_difference(F.col("young_unemp_pct"), F.col("all_unemp_pct"))
     present = F.col("n_adult") > 0
     one = per_year.agg(F.max(F.when((F.col("YEAR") == y0) & present, gap)).alias(f"gap_{y0}"),
@@ -144,3 +144,22 @@ def grad_wage_gap_change(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) ->
     gaps = wages.agg(*[F.max(F.when(F.col("YEAR") == y, gap)).cast("double").alias(f"gap_{y}") for y in (first, last)])
     change = F.col(f"gap_{last}") - F.col(f"gap_{first}")
     return gaps.withColumn("change_dollars", change).withColumn("widened", F.col("change_dollars") > 0)
+
+
+def answer_revisions(persons: DataFrame, revised: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Answers of the labour report that a revised person table would add, remove, change or leave the same.
+
+    Rows without a year take part in no answer, and answers by sex without a sex label are left out.
+    """
+    def answers(table: DataFrame, name: str) -> DataFrame:
+        report = labour_report(table.where(F.col("YEAR").isNotNull()), spec)
+        return report.where("question <> 'Q7' OR segment IS NOT NULL").select(
+            "question", "YEAR", "segment", "metric", F.struct("value").alias(name))
+
+    key = REPORT_COLUMNS[:-1]
+    both = answers(persons, "old").unionByName(answers(revised, "new"), allowMissingColumns=True)
+    old, new = F.col("old.value"), F.col("new.value")
+    status = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(old.eqNullSafe(new), "same").otherwise("changed"))
+    return (both.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+            .select(*key, old.alias("old_value"), new.alias("new_value"), status.alias("status")))
