@@ -1,14 +1,15 @@
 """Scoring documents with a Katz backoff model of word pairs.
 
-Words among the most frequent ones have a number of their own, all others share the number
-RARE and are told apart by their single counts.  So a word's probability after another is
-a discounted pair count if the pair was seen, and else the backoff weight of the first word
-times the single probability of the second.  One extra event for each first word keeps some
-mass for unseen successors, and the backoff weights make each distribution sum to 1.
-
-Pair counts grow with the corpus.  They live in hash partitions, and the documents' pairs
-travel there in packed arrays together with the counts they add, so one exchange both
-trains and scores.  What comes back are sums for each document.
+A word's probability after another is a discounted pair count if the pair was seen, and else
+the backoff weight of the first word times the single probability of the second.  One extra
+event for each first word keeps some mass for unseen successors, and the backoff weights make
+each distribution sum to 1.
+
+Words, pairs and backoff weights grow with the corpus, so they live in hash partitions and
+never in one place.  Texts are taken in blocks.  A block sends each distinct word and pair to
+its partition once, with the times it adds to the training, and gets the total back.  However
+common a pair is, its partition hears of it once for each block.  One block among those that
+trained a pair, its owner, adds the pair to what the backoff weight of its first word needs.
 """
 
 from __future__ import annotations
@@ -21,137 +22,155 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.storage import stored
-from tallyloom.llm.textarrays import mix, slices, words
+from tallyloom.llm.textarrays import frees_memory, mix, slices, words
 from tallyloom.sources.tables import read_table
 
-END, RARE, FIRST_WORD = 0, 1, 2
-VOCABULARY = (1 << 16) - FIRST_WORD
-# Pair events that one partition of the counts receives, on average.
-EVENTS = 3_000_000
+# Stands for a text's end, and for what comes before its first word.
+END = np.uint64(0)
+# Bytes of text that ask for their counts together: the more, the fewer keys travel.  A longer text is taken whole.
+BLOCK = 1 << 23
+# Bytes of text whose words and pairs one partition of the counts receives, on average.
+BUCKET = 1 << 24
 DISCOUNTED = 5
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
 
-PACKED = ("bucket int, base long, kind string, train boolean, docs binary, keys binary, counts binary, "
-          "ids array<long>, held array<boolean>, words array<int>, known array<int>, logs array<double>")
-SCORED = ("base long, kind string, docs array<int>, known array<int>, logs array<double>, seen array<int>, "
-          "unseen_docs array<int>, unseen_after array<int>, ids array<long>, held array<boolean>, words array<int>, "
-          "history array<int>, sums array<double>")
+ASKED = ("bucket int, base long, kind string, keys binary, counts binary, "
+         "ids array<long>, held array<boolean>, lengths array<int>, tokens binary")
+SUMMED = ("bucket int, base long, kind string, keys binary, sums binary, totals array<double>, "
+          "ids array<long>, held array<boolean>, lengths array<int>, known array<int>, base_logs array<double>, "
+          "logs array<double>, times array<int>, unseen_docs binary, unseen_after binary")
+WEIGHED = "bucket int, base long, weights binary"
 
 
-def _types(schema: str, spark: SparkSession) -> pa.Schema:
+def _types(schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n``: the hash of every word in the first column and how often it occurs."""
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers in few bytes: high bytes are much alike, so they stand together."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    if not size:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))  # they ascend
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.sort(np.concatenate([words(data, bounds)[0] for _, data, bounds in slices(batch.column(0))] or [np.zeros(0, np.uint64)]))
-            first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, int)
-            yield pa.RecordBatch.from_arrays([pa.array(found[first].view(np.int64)), pa.array(np.diff(np.append(first, len(found))))], ["word", "n"])
 
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
+    """The part of ascending keys in each bucket; a bucket is a range of keys."""
+    edges = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
+    starts = np.append(np.searchsorted(keys, edges), len(keys))
+    for b in np.flatnonzero(np.diff(starts)):
+        yield int(b), slice(starts[b], starts[b + 1])
 
 
-class Singles:
-    """Single counts: the numbered words, and the totals that all words share."""
+def _blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, words with an end after each text, and their number in each text."""
+    start, size, found, lengths = 0, 0, [], []
+    for row, data, bounds in slices(column):
+        hashes, first = words(data, bounds)
+        found.append(np.insert(hashes, first[1:], END))
+        lengths.append(np.diff(first) + 1)
+        size += len(data)
+        if size >= BLOCK or row + len(bounds) > len(column):
+            yield start, np.concatenate(found), np.concatenate(lengths)
+            start, size, found, lengths = row + len(bounds) - 1, 0, [], []
 
-    def __init__(self, top: pa.Table, tokens: int, types: int, texts: int):
-        hashes = top.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(hashes)
-        self.hashes, counts = hashes[order], top.column("n").to_numpy()[order]
-        self.tokens, self.types = tokens + texts, types + (texts > 0)
-        self.total = self.tokens + 0.5 * (self.types + 1)
-        self.counts = np.concatenate([[texts, tokens - counts.sum()], counts]).astype(float)
-        share = (self.counts + 0.5) / self.total
-        share[RARE] = max(1 - share[END] - share[FIRST_WORD:].sum(), 1e-12)
-        self.share = share
 
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(hashes), RARE)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at + FIRST_WORD, RARE)
+def _pairs(hashes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and second word of each distinct pair, its key, and the pair that each token ends."""
+    before = np.append(0, tokens[:-1])  # a text starts after the last one's end
+    pairs, event = np.unique(before * len(hashes) + tokens, return_inverse=True)
+    first, second = np.divmod(pairs, len(hashes))
+    return first, second, mix(hashes[first] * _PAIR + hashes[second]), event
 
 
-def _pack(singles: Singles, batch: pa.RecordBatch, buckets: int) -> Iterator[dict]:
+def ask(batch: pa.RecordBatch, buckets: int) -> Iterator[list[dict]]:
+    """For each block its texts as numbers, and its distinct words and pairs for each bucket."""
     train = np.array(batch.column("train").to_pylist(), dtype=bool)
-    for row, data, bounds in slices(batch.column("text")):
-        n = len(bounds) - 1
+    for row, found, lengths in _blocks(batch.column("text")):
+        n = len(lengths)
         base = batch.column("row")[row].as_py()
-        hashes, first = words(data, bounds)
-        doc = np.repeat(np.arange(n), np.diff(first))
-        number = singles.number(hashes)
-        tokens = np.full(len(hashes) + n, END)
-        tokens[np.arange(len(hashes)) + doc] = number
-        docs = np.repeat(np.arange(n), np.diff(first) + 1)
-        common = tokens != RARE
-        yield {"bucket": int(base % buckets), "base": base, "kind": "doc",
-               **{c: batch.column(c).slice(row, n).to_pylist() for c in ("ids", "held")},
-               "words": np.diff(first), "known": np.bincount(docs, common & (singles.counts[tokens] > 0), n).astype(int),
-               "logs": np.bincount(docs, np.where(common, np.log10(singles.counts[tokens] + 0.5), 0), n)}
-        before = np.append(END, tokens[:-1])  # a text starts after the last one's end
-        events, counts = np.unique((docs << 32) | (before << 16) | tokens, return_counts=True)
-        pairs = (events & 0xFFFFFFFF).astype(np.uint32)
-        rare = number == RARE
-        for kind, where, keys, counts in (("pair", events >> 32, pairs, counts), ("rare", doc[rare], hashes[rare], None)):
-            bucket = (mix(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket * 2 + train[row + where], kind="stable")
-            code = (bucket * 2 + train[row + where])[order]
-            starts = np.flatnonzero(np.append(True, code[1:] != code[:-1])) if len(code) else []
-            for a, b in zip(starts, [*starts[1:], len(code)], strict=False):
-                part = order[a:b]
-                yield {"bucket": int(code[a] // 2), "base": base, "kind": kind, "train": bool(code[a] % 2),
-                       "docs": where[part].astype(np.uint32).tobytes(), "keys": keys[part].tobytes(),
-                       "counts": (counts[part] if counts is not None else np.ones(b - a)).astype(np.uint32).tobytes()}
-
-
-def _joined(table: pa.Table, column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    parts = [np.frombuffer(x, dtype=kind) for x in table.column(column).to_pylist()]
-    return np.concatenate(parts), np.array([len(p) for p in parts])
-
-
-def _count_and_score(singles: Singles, table: pa.Table, kind: str) -> Iterator[dict]:
-    """Sum the training counts of one partition's keys and look up every document's keys there."""
-    table = table.filter(pa.array([k == kind for k in table.column("kind").to_pylist()], pa.bool_()))
-    if not len(table):
-        return
-    keys, lengths = _joined(table, "keys", np.uint32 if kind == "pair" else np.uint64)
-    times = _joined(table, "counts", np.uint32)[0].astype(float)
-    docs = _joined(table, "docs", np.uint32)[0].astype(np.int64)
-    pack = np.repeat(np.arange(len(table)), lengths)
-    trained = np.repeat(np.array(table.column("train").to_pylist(), dtype=bool), lengths)
-    types, at = np.unique(keys, return_inverse=True)
-    total = np.bincount(at, times * trained, len(types))
-    count = total[at]
-    starts = np.flatnonzero(np.append(True, (np.diff(pack) != 0) | (np.diff(docs) != 0)))  # a document's events are neighbours
-    add = lambda x: np.add.reduceat(x, starts)
-    low = add(times)[None]
-    if kind == "pair":
-        before, word = (types >> 16).astype(np.int64), (types & 0xFFFF).astype(np.int64)
-        after = before[at]
-        logs = times * np.where(count > 0, np.log10(np.maximum(count, 1) / (singles.counts[after] + 1)), np.log10(singles.share[word[at]]))
-        low = np.stack([add(times * (count == k)) for k in range(1, DISCOUNTED + 1)])
-        seen = total > 0
-        sums = [np.bincount(before, total == k, len(singles.counts)) for k in range(1, DISCOUNTED + 2)]
-        sums += [np.bincount(before, total * (total > DISCOUNTED), len(singles.counts)),
-                 np.bincount(before, singles.share[word] * seen, len(singles.counts))]
-        used = np.unique(before[seen])
-        yield {"base": None, "kind": "history", "history": used, "sums": np.stack(sums, axis=1)[used].ravel()}
-    else:
-        logs = times * np.log10(count + 0.5)
-    logs, known = add(logs), add(times * (count > 0))
-    ends = np.searchsorted(pack[starts], np.arange(len(table) + 1))
-    new = np.flatnonzero(count == 0) if kind == "pair" else np.zeros(0, dtype=int)
-    new = np.repeat(new, times[new].astype(int))
-    new_ends = np.searchsorted(pack[new], np.arange(len(table) + 1))
-    for i, base in enumerate(table.column("base").to_pylist()):
-        own, none = slice(ends[i], ends[i + 1]), new[new_ends[i] : new_ends[i + 1]]
-        yield {"base": base, "kind": kind, "docs": docs[starts[own]], "known": known[own].astype(int), "logs": logs[own],
-               "seen": low[:, own].T.ravel().astype(int), "unseen_docs": docs[none],
-               "unseen_after": after[none] if kind == "pair" else none}
+        hashes, tokens = np.unique(found, return_inverse=True)
+        trained = np.repeat(train[row : row + n], lengths)
+        rows = [{"bucket": int(mix(np.array([base], np.uint64))[0] % np.uint64(buckets)), "base": base, "kind": "text",
+                 **{c: batch.column(c).slice(row, n).to_pylist() for c in ("ids", "held")},
+                 "lengths": lengths, "tokens": _packed(tokens.astype(np.uint32))}]
+        *_, pairs, event = _pairs(hashes, tokens)
+        for kind, keys, at in (("word", hashes, tokens), ("pair", pairs, event)):
+            times, order = np.bincount(at, trained, len(keys)).astype(np.uint32), np.argsort(keys)
+            for b, part in _by_bucket(keys[order], buckets):
+                rows.append({"bucket": b, "base": base, "kind": kind, "keys": _packed_keys(keys[order[part]]), "counts": _packed(times[order[part]])})
+        yield rows
+
+
+def _count(table: pa.Table) -> Iterator[dict]:
+    """Answer each block's keys with their total in training, which is negative for the key's owner."""
+    rows = sorted(table.to_pylist(), key=lambda r: r["base"])  # the same owners if a task runs again
+    yield from (r for r in rows if r["kind"] == "text")
+    for kind in ("word", "pair"):
+        some = [r for r in rows if r["kind"] == kind]
+        if not some:
+            continue
+        parts = [_unpacked_keys(r["keys"]) for r in some]
+        keys, times = np.concatenate(parts), np.concatenate([_unpacked(r["counts"], np.uint32) for r in some])
+        types, at = np.unique(keys, return_inverse=True)
+        total = np.bincount(at, times, len(types)).astype(np.int64)
+        answer = total[at]
+        trained = np.flatnonzero(times)
+        owners = trained[np.unique(at[trained], return_index=True)[1]]
+        answer[owners] *= -1
+        for r, own in zip(some, np.split(answer, np.cumsum([len(p) for p in parts])[:-1]), strict=True):
+            yield {"bucket": r["bucket"], "base": r["base"], "kind": kind, "keys": r["keys"] if kind == "word" else None, "counts": _packed(own)}
+
+
+def _in_order(rows: list[dict], kind: str) -> list[dict]:
+    return sorted((r for r in rows if r["kind"] == kind), key=lambda r: r["bucket"])
+
+
+def _sum(rows: list[dict], buckets: int) -> Iterator[dict]:
+    """Sums for each text of a block, and for each first word what its backoff weight needs."""
+    own = next(r for r in rows if r["kind"] == "text")
+    hashes = np.concatenate([_unpacked_keys(r["keys"]) for r in _in_order(rows, "word")])
+    tokens = _unpacked(own["tokens"], np.uint32).astype(np.int64)
+    before, word, pairs, event = _pairs(hashes, tokens)
+    counts = [np.concatenate([_unpacked(r["counts"], np.int64) for r in _in_order(rows, kind)]) for kind in ("word", "pair")]
+    counts[1][np.argsort(pairs)] = counts[1].copy()
+    (single, count), (own_word, own_pair) = map(np.abs, counts), (c < 0 for c in counts)
+
+    n = len(own["lengths"])
+    doc = np.repeat(np.arange(n), own["lengths"])
+    low = np.log10(single + 0.5)
+    logs = np.where(count > 0, np.log10(np.maximum(count, 1) / (single[before] + 1)), low[word])
+    unseen = np.flatnonzero(count[event] == 0)
+    after = before[event[unseen]]
+
+    firsts = np.unique(np.concatenate([before[own_pair], after]))
+    first, k = before[own_pair], count[own_pair]
+    sums = np.stack([single, *(np.bincount(first, x, len(hashes)) for x in (
+        *(k == i for i in range(1, DISCOUNTED + 1)), k * (k > DISCOUNTED), single[word[own_pair]] + 0.5))])[:, firsts].astype(float)
+    for b, part in _by_bucket(hashes[firsts], buckets):
+        yield {"bucket": b, "base": own["base"], "kind": "first", "keys": _packed_keys(hashes[firsts[part]]), "sums": _packed(sums[:, part].ravel())}
+    yield {"base": own["base"], "kind": "text", **{c: own[c] for c in ("ids", "held", "lengths")},
+           "totals": [single[own_word].sum(), own_word.sum(), *((k == i).sum() for i in range(1, DISCOUNTED + 2))],
+           "known": np.bincount(doc, single[tokens] > 0, n).astype(int), "base_logs": np.bincount(doc, low[tokens], n),
+           "logs": np.bincount(doc, logs[event], n),
+           "times": np.stack([np.bincount(doc, count[event] == i, n) for i in range(DISCOUNTED + 1)], axis=1).ravel().astype(int),
+           "unseen_docs": _packed(doc[unseen].astype(np.uint32)), "unseen_after": _packed(np.searchsorted(firsts, after).astype(np.uint32))}
 
 
 def discounts(types: np.ndarray) -> np.ndarray:
@@ -168,26 +187,20 @@ def discounts(types: np.ndarray) -> np.ndarray:
     return np.where((factors > 0) & (factors < 1), factors, half)
 
 
-def _backoff(singles: Singles, history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Discount factors, and the backoff weight of every first word."""
-    width = DISCOUNTED + 3
-    names = [f"s{i}" for i in range(width)]
-
-    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((VOCABULARY + FIRST_WORD, width))
-        for batch in batches:
-            at, sums = (batch.column(c).flatten().to_numpy() for c in ("history", "sums"))
-            np.add.at(total, at, sums.reshape(-1, width))
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, i]) for i in range(width))], ["word", *names])
-
-    rows = (history.select("history", "sums").mapInArrow(flat, "word long, " + ", ".join(f"{n} double" for n in names))
-            .groupBy("word").agg(*[F.sum(n).alias(n) for n in names]).toArrow())
-    sums = np.zeros((len(singles.counts), width))
-    sums[rows.column("word").to_numpy()] = np.stack([rows.column(n).to_numpy() for n in names], axis=1)
-    factors = discounts(sums[:, : DISCOUNTED + 1].sum(axis=0))
-    taken = sums[:, :DISCOUNTED] @ (factors * np.arange(1, DISCOUNTED + 1)) + sums[:, DISCOUNTED + 1]
-    return factors, (1 - taken / (singles.counts + 1)) / np.maximum(1 - sums[:, DISCOUNTED + 2], 1e-12)
+def _weigh(rows: list[dict], factors: np.ndarray, total: float) -> Iterator[dict]:
+    """Answer each block's first words with the logarithm of their backoff weights."""
+    rows = sorted(rows, key=lambda r: r["base"])
+    types, at = np.unique(np.concatenate([_unpacked_keys(r["keys"]) for r in rows]), return_inverse=True)
+    sums = [_unpacked(r["sums"], float).reshape(DISCOUNTED + 3, -1) for r in rows]
+    ends, parts = np.cumsum([x.shape[1] for x in sums]), np.concatenate(sums, axis=1)
+    single = np.zeros(len(types))
+    single[at] = parts[0]
+    sums = np.stack([np.bincount(at, x, len(types)) for x in parts[1:]])
+    taken = (factors * np.arange(1, DISCOUNTED + 1)) @ sums[:DISCOUNTED] + sums[DISCOUNTED]
+    weights = (1 - taken / (single + 1)) / np.maximum(1 - sums[DISCOUNTED + 1] / total, 1e-12)
+    logs = np.log10(np.maximum(weights, 1e-300))[at]
+    for r, own in zip(rows, np.split(logs, ends[:-1]), strict=True):
+        yield {"bucket": r["bucket"], "base": r["base"], "weights": _packed(own)}
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -197,61 +210,46 @@ def score_documents(docs: DataFrame) -> DataFrame:
     text is empty.  ``base_score`` is the score under single counts plus 0.5.  Repeated rows are
     rows of their own; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    trained = docs.where("train")
-    counts = stored(word_counts(trained.select("text")), "word-counts")
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow()
-    singles = Singles(top, totals[0], totals[1], trained.count())
-    buckets = 1 + totals[0] // EVENTS
-    shared = spark.sparkContext.broadcast(singles)
-    packed, scored = _types(PACKED, spark), _types(SCORED, spark)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET
+    asked, summed, weighed = map(_types, (ASKED, SUMMED, WEIGHED))
+
+    @frees_memory
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in _pack(shared.value, batch, buckets):
-                rows.append(row)
-                if row["kind"] == "doc" and len(rows) > 1:
-                    yield pa.RecordBatch.from_pylist(rows, packed)
-                    rows = []
-            yield pa.RecordBatch.from_pylist(rows, packed)
+            for rows in ask(batch, buckets):
+                yield pa.RecordBatch.from_pylist(rows, asked)
 
     def count(table: pa.Table) -> pa.Table:
-        rows = [{k: r[k] for k in ("base", "kind", "ids", "held", "words", "known", "logs")}
-                for r in table.filter(pa.array([k == "doc" for k in table.column("kind").to_pylist()], pa.bool_())).to_pylist()]
-        for kind in ("pair", "rare"):
-            rows += _count_and_score(shared.value, table, kind)
-        return pa.Table.from_pylist(rows, scored)
+        return pa.Table.from_pylist(list(_count(table)), asked)
+
+    def add(table: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_sum(table.to_pylist(), buckets)), summed)
 
     rows = docs.select("text", F.col("doc_id").alias("ids"), F.col("held_out").alias("held"), "train",
                        F.monotonically_increasing_id().alias("row"))
-    found = stored(rows.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(count, SCORED), "katz-scores")
-    factors, weights = _backoff(singles, found.where("kind = 'history'"))
-    model = spark.sparkContext.broadcast((np.log10(factors), np.log10(np.maximum(weights, 1e-300))))
-    tokens, total, rare = singles.tokens, np.log10(singles.total), np.log10(singles.share[RARE])
-
-    def finish(table: pa.Table) -> pa.Table:
-        factors, weights = model.value
-        parts = table.to_pylist()
-        own = next(p for p in parts if p["kind"] == "doc")
-        n = len(own["words"])
-        n_tokens = np.array(own["words"]) + 1
-        known, base, score = np.array(own["known"]), np.array(own["logs"]) - n_tokens * total, np.zeros(n)
-        for p in (p for p in parts if p["kind"] != "doc"):
-            at, logs = np.array(p["docs"], dtype=int), np.array(p["logs"])
-            if p["kind"] == "rare":
-                np.add.at(known, at, p["known"])
-                np.add.at(base, at, logs)
-                np.add.at(score, at, logs - np.array(p["seen"]) * (total + rare))  # the word's share of RARE
-            else:
-                np.add.at(score, at, logs + np.array(p["seen"]).reshape(-1, DISCOUNTED) @ factors)
-                np.add.at(score, np.array(p["unseen_docs"], dtype=int), weights[np.array(p["unseen_after"], dtype=int)])
+    found = stored(rows.mapInArrow(send, ASKED).groupBy("bucket").applyInArrow(count, ASKED)
+                   .groupBy("base").applyInArrow(add, SUMMED), "katz-sums")
+    texts = found.where("kind = 'text'")
+    tokens, types, *seen = (x or 0 for x in texts.agg(*[F.sum(F.col("totals")[i]) for i in range(DISCOUNTED + 3)]).first())
+    total, factors = tokens + 0.5 * (types + 1), discounts(np.array(seen))
+
+    def weigh(table: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_weigh(table.to_pylist(), factors, total)), weighed)
+
+    def finish(texts: pa.Table, weights: pa.Table) -> pa.Table:
+        own = texts.to_pylist()[0]
+        n, n_tokens = len(own["lengths"]), np.array(own["lengths"], dtype=np.int64)
+        answers = sorted(weights.to_pylist(), key=lambda r: r["bucket"])
+        backoff = np.concatenate([np.zeros(0), *(_unpacked(r["weights"], float) for r in answers)])[_unpacked(own["unseen_after"], np.uint32)]
+        score = (np.array(own["logs"]) + np.array(own["times"]).reshape(n, -1) @ np.append(-np.log10(total), np.log10(factors))
+                 + np.bincount(_unpacked(own["unseen_docs"], np.uint32), backoff, n))
         return pa.table({"doc_id": pa.array(own["ids"], pa.int64()), "held_out": pa.array(own["held"], pa.bool_()),
-                         "n_tokens": n_tokens.astype(np.int64), "n_known": known.astype(np.int64),
-                         "train_tokens": np.full(n, tokens, dtype=np.int64), "base_score": base, "score": score})
+                         "n_tokens": n_tokens, "n_known": np.array(own["known"], dtype=np.int64),
+                         "train_tokens": np.full(n, tokens, dtype=np.int64),
+                         "base_score": np.array(own["base_logs"]) - n_tokens * np.log10(total), "score": score})
 
-    return found.where("kind <> 'history'").groupBy("base").applyInArrow(
+    weights = found.where("kind = 'first'").select("bucket", "base", "keys", "sums").groupBy("bucket").applyInArrow(weigh, WEIGHED)
+    return texts.groupBy("base").cogroup(weights.groupBy("base")).applyInArrow(
         finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

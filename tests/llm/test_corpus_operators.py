@@ -174,29 +174,41 @@ def test_kneser_ney_sums_to_one_and_rejects_noise(spark):
     assert not keep[100] and not keep[101] and keep[102] and all(keep[i] for i in range(60))
 
 
-def test_katz_scores_equal_the_formula(spark):
-    train, asked = ["a b a c", "a b b", "c a b"], ["a", "c new", "c c b", ""]
-    single, pairs = collections.Counter(), collections.Counter()
+def assert_katz_formula(spark, train, asked):
+    single, pairs = collections.Counter(), collections.defaultdict(collections.Counter)
     for text in train:
         tokens = [*text.split(), None]
         single.update(tokens)
-        pairs.update(zip([None, *tokens], tokens))
+        for h, w in zip([None, *tokens], tokens):
+            pairs[h][w] += 1
     total = sum(single.values()) + 0.5 * (len(single) + 1)
     low = {w: (single[w] + 0.5) / total for w in [*single, "new"]}
     assert sum(low.values()) == pytest.approx(1)
 
     def after(h):  # half a count is taken off each pair, as so few pairs don't allow for more
-        seen = {w: (n - 0.5) / (single[h] + 1) for (g, w), n in pairs.items() if g == h}
+        seen = {w: (n - 0.5) / (single[h] + 1) for w, n in pairs[h].items()}
         weight = (1 - sum(seen.values())) / (1 - sum(low[w] for w in seen))
         return {w: seen.get(w, weight * low[w]) for w in low}
 
-    assert all(sum(after(h).values()) == pytest.approx(1) for h in single)
+    assert all(sum(after(h).values()) == pytest.approx(1) for h in list(single)[:9])
     rows = [(i, t, i >= len(train), i < len(train)) for i, t in enumerate(train + asked)]
-    for r in katz.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean, train boolean")).collect():
+    found = katz.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean, train boolean")).where("held_out or doc_id < 3").collect()
+    assert len(found) == len(asked) + min(len(train), 3)
+    for r in found:
         tokens = [*rows[r.doc_id][1].split(), None]
-        if "new" not in tokens:
-            assert r.score == pytest.approx(sum(np.log10(after(h)[w]) for h, w in zip([None, *tokens], tokens)))
+        assert r.score == pytest.approx(sum(np.log10(after(h)[w]) for h, w in zip([None, *tokens], tokens)))
         assert r.base_score == pytest.approx(sum(np.log10(low[w]) for w in tokens)) and r.n_tokens == len(tokens)
+        assert r.n_known == sum(w in single for w in tokens) and r.train_tokens == sum(single.values())
+
+
+def test_katz_scores_equal_the_formula(spark):
+    assert_katz_formula(spark, ["a b a c", "a b b", "c a b"], ["a", "c new", "c c b", "", "new a new"])
+
+
+def test_katz_learns_what_follows_the_rarest_words(spark, monkeypatch):
+    monkeypatch.setattr(katz, "BUCKET", 1 << 17, raising=False)  # several partitions of the counts
+    common = " ".join(f"w{i} w{i}" for i in range(70_000))
+    assert_katz_formula(spark, ["odd pair", "pair odd", "a b", common], ["odd pair", "pair pair", "w69999 odd new"])
 
 
 def test_empty_table_gives_empty_results(spark, none):
