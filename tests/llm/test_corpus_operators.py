@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,6 +212,14 @@ def test_katz_learns_what_follows_the_rarest_words(spark, monkeypatch):
     assert_katz_formula(spark, ["odd pair", "pair odd", "a b", common], ["odd pair", "pair pair", "w69999 odd new"])
 
 
+def test_katz_counts_a_common_pair_once_for_each_block():
+    texts = ["odd pair"] * 5000
+    batch = pa.record_batch({"text": texts, "ids": list(range(5000)), "held": [False] * 5000, "train": [True] * 5000, "row": list(range(5000))})
+    (rows,) = katz.ask(batch, 7)
+    pairs = [r for r in rows if r["kind"] == "pair"]
+    assert sorted(np.concatenate([katz._unpacked(r["counts"], np.uint32) for r in pairs])) == [5000] * 3
+
+
 def test_empty_table_gives_empty_results(spark, none):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
