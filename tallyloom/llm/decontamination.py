@@ -72,14 +72,16 @@ def _by_common_word(texts: list[str | None]) -> np.ndarray:
                        for a, b in zip(first[:-1], first[1:], strict=True)], kind="stable")
 
 
-def _runs(texts: list[str | None]) -> list[np.ndarray]:
+def _runs(texts: list[str | None]) -> list[tuple[int, np.ndarray]]:
+    """Length and hashes of each text's distinct runs; a text of fewer words is one run of all of them."""
     _, data, bounds = next(slices(pa.array(texts, pa.string()), 1 << 62))
-    found, at = shingles(*words(data, bounds), SHINGLE)
-    return [np.unique(found[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+    hashes, first = words(data, bounds)
+    sizes = np.clip(np.diff(first), 1, SHINGLE).tolist()
+    return [(size, np.unique(_runs_of(hashes[a:b], size))) for size, a, b in zip(sizes, first[:-1], first[1:], strict=True)]
 
 
-def _share(part: np.ndarray, whole: np.ndarray) -> float | None:
-    return float(np.isin(part, whole).mean()) if len(part) else None
+def _runs_of(hashes: np.ndarray, size: int) -> np.ndarray:
+    return shingles(hashes, np.array([0, len(hashes)]), size)[0]
 
 
 def _find(index: ItemIndex, column: pa.Array, score: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
@@ -116,11 +118,16 @@ def _find(index: ItemIndex, column: pa.Array, score: float, overlap: float) -> I
                 terms = term[ends[some[k]] : ends[some[k] + 1]]
                 for item, value in index.retrieve(terms, np.flatnonzero(bound[k]), score).items():
                     best[i, item] = max(value, best.get((i, item), 0))
-        runs = {}
+        runs: dict[tuple[int, int], np.ndarray] = {}
+
+        def share(part: tuple[int, np.ndarray], i: int) -> float | None:
+            size, own = part
+            if (i, size) not in runs:
+                runs[i, size] = _runs_of(hashes[first[i] : first[i + 1]], size)
+            return float(np.isin(own, runs[i, size]).mean()) if len(own) else None
+
         for (i, item), value in sorted(best.items()):
-            if i not in runs:
-                runs[i] = shingles(hashes[first[i] : first[i + 1]], np.array([0, first[i + 1] - first[i]]), SHINGLE)[0]
-            question, answer = _share(index.questions[item], runs[i]), _share(index.answers[item], runs[i])
+            question, answer = share(index.questions[item], i), share(index.answers[item], i)
             if all(x is None or x >= overlap for x in (question, answer)):
                 yield row + i, item, value, question, answer
 
@@ -133,7 +140,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, score: float = SCORE, o
 
     ``items`` has ``item_id, question, answer``; a part that is null or has no words isn't
     asked for, and an item without any words is never found.  A match needs ``overlap`` of
-    the question's runs of five words and of the answer's.  A null or empty text has no
+    the question's runs of five words and of the answer's; a part of fewer words must occur
+    as a whole.  A null or empty text has no
     match.  A column of ``docs`` named ``matches`` is replaced.
     """
     docs = docs.drop("matches")

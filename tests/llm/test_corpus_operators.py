@@ -166,6 +166,17 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert found == {0: [1], 1: [], 2: [], 3: [], 4: []}
 
 
+def test_benchmark_items_with_short_parts_are_found(spark):
+    items = spark.createDataFrame([(1, "which old bridge crosses the silent northern river", "Stonegate"), (2, "largest moon of Saturn", "it is Titan")],
+                                  "item_id long, question string, answer string")
+    first, second = "which old bridge crosses the silent northern river", "largest moon of saturn"
+    texts = [f"{prose(1, 400)} {first} stonegate {prose(2, 300)}", f"{prose(1, 400)} {first} {prose(3, 50)}", f"{prose(4, 90)} {second} it is titan {prose(5, 90)}",
+             f"{prose(4, 90)} {second} titan it is {prose(5, 90)}", f"{first} stonegate"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [m.item_id for m in r.matches] for r in decontamination.benchmark_matches(table, items).collect()}
+    assert found == {0: [1], 1: [], 2: [2], 3: [], 4: [1]}
+
+
 def test_kneser_ney_sums_to_one_and_rejects_noise(spark):
     counts = np.random.default_rng(1).poisson(0.3, (9, 9, 9))
     assert quality.kneser_ney(counts).sum(axis=2) == pytest.approx(np.ones((9, 9)))
