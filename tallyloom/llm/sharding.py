@@ -76,7 +76,7 @@ def shard_rows(docs: DataFrame, shards: int = 8, seed: int = 29) -> DataFrame:
         docs.select(*keep).coalesce(MAX_BLOCKS)
         .withColumn("_shard_u", F.xxhash64(F.lit(seed), place))
         .sortWithinPartitions("_shard_u").drop("_shard_u")
-        .withColumn("_shard_row", place), "shard-blocks")
+        .withColumn("_shard_row", place), "shard-blocks", "zstd")
     block = F.shiftright("_shard_row", PLACE_BITS)
     counts = {r["block"]: r["n"] for r in blocks.groupBy(block.alias("block")).agg(F.count("*").alias("n")).collect()}
     order = sorted(counts)
@@ -105,9 +105,8 @@ def shard_rows(docs: DataFrame, shards: int = 8, seed: int = 29) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard and slot of every document, with its size and a checksum of its text."""
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32("text").alias("text_crc32"))
-    return shard_rows(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                                   F.lit(None).cast("int").alias("grown_shard"))
+    """Shard and slot of every document, with the size and a checksum of the text that was stored there."""
+    sharded = stored(shard_rows(read_table(spark, tables_dir, "documents")), "shards", "zstd")
+    return sharded.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+                          F.crc32("text").alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyloom.sources.tables import work_dir
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
 
     Later steps start from the written rows: a lost executor costs a re-read, not a
@@ -15,5 +15,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

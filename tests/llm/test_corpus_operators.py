@@ -3,6 +3,7 @@
 import collections
 import os
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,16 @@ def test_shards_are_even_gapless_and_complete(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_whole_documents_are_sharded(spark, docs, tmp_path, monkeypatch):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    given, shard_rows = [], sharding.shard_rows
+    monkeypatch.setattr(sharding, "shard_rows", lambda table: given.append(table.columns) or shard_rows(table))
+    found = sharding.document_shards(spark, str(tmp_path)).select("doc_id", "size", "text_crc32").collect()
+    assert given == [docs.columns]
+    want = [(r.doc_id, len((r.text or "").encode()) + 1, None if r.text is None else zlib.crc32(r.text.encode())) for r in docs.collect()]
+    assert collections.Counter(map(tuple, found)) == collections.Counter(want)
+
+
 def test_hypergeometric_draws_have_the_right_mean_and_spread():
     rng = np.random.default_rng(3)
     drawn = np.array([sharding.hypergeometric(rng, 30, 70, 20) for _ in range(20_000)])
