@@ -64,11 +64,6 @@ def label_codes(column: str, mapping: Mapping[int, str]) -> Column:
     return out
 
 
-def indicator(predicate: Column) -> Column:
-    """1 when the predicate holds, else 0 (NULL predicates give 0)."""
-    return F.when(predicate, F.lit(1)).otherwise(F.lit(0))
-
-
 def five_year_band(age: str = "AGE") -> Column:
     """Start of the five-year age band: 5 * floor(AGE / 5)."""
     return (F.floor(F.col(age) / 5) * 5).cast("bigint")
@@ -122,12 +117,9 @@ def has_weight(spec: SurveySpec = DEFAULT_SPEC) -> Column:
     return w.isNotNull() & (w > 0)
 
 
-def labour_status(spec: SurveySpec = DEFAULT_SPEC) -> Column:
+def labour_status(status: str = "EMPSTAT", spec: SurveySpec = DEFAULT_SPEC) -> Column:
     """'employed', 'unemployed', 'not_in_lf' or 'other' (NULL, 0, 1 and the rest)."""
-    lo, hi = spec.not_in_lf_range
-    return (
-        F.when(employed(spec), F.lit("employed"))
-        .when(unemployed(spec), F.lit("unemployed"))
-        .when(F.col("EMPSTAT").between(lo, hi), F.lit("not_in_lf"))
-        .otherwise(F.lit("other"))
-    )
+    return (F.when(code_set(status, spec.employed_codes), F.lit("employed"))
+            .when(code_set(status, spec.unemployed_codes), F.lit("unemployed"))
+            .when(F.col(status).between(*spec.not_in_lf_range), F.lit("not_in_lf"))
+            .otherwise(F.lit("other")))

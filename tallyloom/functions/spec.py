@@ -18,6 +18,7 @@ class SurveySpec:
     weight: str = "ASECWT"
     household_weight: str = "ASECWTH"
     year: str = "YEAR"
+    household_id: str = "CPSID"
 
     # Age bands, both ends included.
     young: tuple[int, int] = (22, 27)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.estimators import weight_total
+from tallyloom.functions.predicates import labour_status
 from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
 from tallyloom.operators.linkage import consecutive_pairs
 from tallyloom.operators.quantiles import exact_quantiles
@@ -40,20 +41,11 @@ FROM pairs
 """
 
 
-def _status(column: str, spec: SurveySpec) -> Column:
-    lo, hi = spec.not_in_lf_range
-    c = F.col(column)
-    return (F.when(c.isin(list(spec.employed_codes)), F.lit("employed"))
-            .when(c.isin(list(spec.unemployed_codes)), F.lit("unemployed"))
-            .when(c.between(lo, hi), F.lit("not_in_lf"))
-            .otherwise(F.lit("other")))
-
-
 def employment_transitions(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Flows between employment, unemployment and inactivity of linked persons, counted and weighted."""
     pairs = linked_person_pairs(persons)
-    return (pairs.groupBy("YEAR", _status("EMPSTAT_1", spec).alias("from_status"),
-                          _status("EMPSTAT_2", spec).alias("to_status"))
+    return (pairs.groupBy("YEAR", labour_status("EMPSTAT_1", spec).alias("from_status"),
+                          labour_status("EMPSTAT_2", spec).alias("to_status"))
             .agg(F.count(F.lit(1)).alias("persons"), weight_total("ASECWT_1").alias("weighted"))
             .orderBy("YEAR", "from_status", "to_status"))
 

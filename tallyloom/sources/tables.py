@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,27 +45,28 @@ def read_person_table(spark: SparkSession, path: str, spec: SurveySpec = DEFAULT
     return df
 
 
-def require_weight(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Pass the table through, or fail if the person weight column is absent."""
-    if spec.weight not in df.columns:
-        raise ValueError(
-            f"weight column {spec.weight!r} is missing; columns are {df.columns}"
-        )
-    return df
+def require_weight(columns: Iterable[str], spec: SurveySpec = DEFAULT_SPEC) -> None:
+    """Fail if the person weight is not among the columns of a table to be written."""
+    if spec.weight not in columns:
+        raise ValueError(f"no weight column {spec.weight}, so nothing is written; columns are {', '.join(columns)}")
 
 
 def write_by_year(df: DataFrame, path: str, spec: SurveySpec = DEFAULT_SPEC,
                   mode: str = "overwrite", only_delivered_years: bool = False) -> None:
     """Write a person table partitioned by survey year.
 
-    Rows are clustered by year inside each task instead of shuffled on the
-    year: a shuffle on a handful of year values would leave only that many
-    busy tasks.  An overwrite replaces the whole table, whatever the session's
-    setting, or with ``only_delivered_years`` just the years among the rows.
+    Files get a set size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``): large years are
+    split over tasks, small ones share a task.  In each file rows are clustered by household id,
+    and a Bloom filter of the ids lets a search for one household skip most row groups.  An
+    overwrite replaces the whole table, whatever the session's setting, or with
+    ``only_delivered_years`` just the years among the rows.
     """
-    (df.sortWithinPartitions(spec.year)
+    cluster = [c for c in (spec.year, spec.household_id) if c in df.columns]
+    (df.hint("rebalance", spec.year).sortWithinPartitions(*cluster)
        .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic" if only_delivered_years else "static")
+       .option(f"parquet.bloom.filter.enabled#{spec.household_id}", "true")
+       .option("parquet.bloom.filter.adaptive.enabled", "true")
        .partitionBy(spec.year)
        .parquet(path))
 
