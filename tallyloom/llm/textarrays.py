@@ -115,3 +115,24 @@ def distinct_shingles(column: pa.Array, size: int = 5) -> Iterator[tuple[int, np
         for i in range(len(bounds) - 1):
             own = np.sort(hashes[at[i] : at[i + 1]])
             yield row + i, own[np.append(True, own[1:] != own[:-1])] if len(own) else own
+
+
+def line_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and characters of every line without white space at its ends, and each row's first line.
+
+    Lines end at line feeds; an empty row is one empty line.
+    """
+    feeds = np.flatnonzero(data == 0x0A)
+    starts = np.sort(np.append(bounds[:-1], feeds + 1), kind="stable")
+    # A row's end is no line feed, so the k-th line starts after k - 1 line feeds and rows.
+    ends = np.sort(np.append(bounds[1:], feeds), kind="stable")
+    inside = np.flatnonzero(~_SPACE[data])
+    first = np.searchsorted(inside, starts)
+    last = np.searchsorted(inside, ends)
+    a = np.where(last > first, np.append(inside, 0)[first], 0)
+    b = np.where(last > first, np.append(inside, 0)[last - 1] + 1, 0)
+    sums = prefix_sums(data, _WORD_CODES)
+    hashes = mix((sums[b] - sums[a]) * powers(len(data) + 1, inverse=True)[a] + (b - a).astype(np.uint64))
+    chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    rows = np.append(0, np.cumsum(np.diff(np.searchsorted(feeds, bounds)) + 1))
+    return hashes, chars[b] - chars[a], rows
