@@ -77,17 +77,26 @@ def prefix_sums(data: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
     return out
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and each row's first word (and the last row's end)."""
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word starts and ends."""
     inside = np.append(~_SPACE[data], False)
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[bounds] = True
     before = np.append(False, inside[:-1])
     starts = np.flatnonzero(inside & (~before | cut))
-    ends = np.flatnonzero(before & (~inside | cut))
-    sums = prefix_sums(data, _WORD_CODES)
-    hashes = mix((sums[ends] - sums[starts]) * powers(len(data) + 1, inverse=True)[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, bounds)
+    return starts, np.flatnonzero(before & (~inside | cut))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
+    """Hash of the bytes in each span."""
+    sums = prefix_sums(data, codes)
+    return mix((sums[ends] - sums[starts]) * powers(len(data) + 1, inverse=True)[starts] + (ends - starts).astype(np.uint64))
+
+
+def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and each row's first word (and the last row's end)."""
+    starts, ends = word_spans(data, bounds)
+    return span_hashes(data, starts, ends, _WORD_CODES), np.searchsorted(starts, bounds)
 
 
 def shingles(word_hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,8 +140,7 @@ def line_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     last = np.searchsorted(inside, ends)
     a = np.where(last > first, np.append(inside, 0)[first], 0)
     b = np.where(last > first, np.append(inside, 0)[last - 1] + 1, 0)
-    sums = prefix_sums(data, _WORD_CODES)
-    hashes = mix((sums[b] - sums[a]) * powers(len(data) + 1, inverse=True)[a] + (b - a).astype(np.uint64))
+    hashes = span_hashes(data, a, b, _WORD_CODES)
     chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     rows = np.append(0, np.cumsum(np.diff(np.searchsorted(feeds, bounds)) + 1))
     return hashes, chars[b] - chars[a], rows
