@@ -93,10 +93,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     return mix((sums[ends] - sums[starts]) * powers(len(data) + 1, inverse=True)[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span with A-Z in lower case."""
+    return span_hashes(data, starts, ends, _WORD_CODES)
+
+
 def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and each row's first word (and the last row's end)."""
     starts, ends = word_spans(data, bounds)
-    return span_hashes(data, starts, ends, _WORD_CODES), np.searchsorted(starts, bounds)
+    return word_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def shingles(word_hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +145,7 @@ def line_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     last = np.searchsorted(inside, ends)
     a = np.where(last > first, np.append(inside, 0)[first], 0)
     b = np.where(last > first, np.append(inside, 0)[last - 1] + 1, 0)
-    hashes = span_hashes(data, a, b, _WORD_CODES)
+    hashes = word_hashes(data, a, b)
     chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     rows = np.append(0, np.cumsum(np.diff(np.searchsorted(feeds, bounds)) + 1))
     return hashes, chars[b] - chars[a], rows
