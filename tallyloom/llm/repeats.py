@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.filters import filter_bits, passes
+from tallyloom.llm.filters import sized_filter, passes
 from tallyloom.llm.storage import stored
 from tallyloom.llm.textarrays import frees_memory, mix, powers, prefix_sums, slices
 from tallyloom.sources.tables import read_table
@@ -76,14 +77,19 @@ def _key(data: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(data.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _rows(docs: DataFrame, make, columns: str) -> DataFrame:
-    """Arrays that ``make`` gives for every text of at least LENGTH bytes, as rows of longs."""
+def _rows(docs: DataFrame, make, columns: str, texts: Broadcast | None = None) -> DataFrame:
+    """Arrays that ``make`` gives for every text of at least LENGTH bytes, as rows of longs.
+
+    ``texts`` is a filter of the keys of texts that can give any.
+    """
     names = columns.split()
 
     @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for data in (d for batch in batches for _, d in _texts(batch.column(0)) if len(d) >= LENGTH):
+            if texts is not None and not passes(texts.value, np.array([_key(data)]))[0]:
+                continue
             found.append(make(data))
             held += len(found[-1][0])
             if held >= HELD:
@@ -104,7 +110,7 @@ def _repeated_spans(docs: DataFrame) -> DataFrame:
     share = docs.sparkSession.sparkContext.broadcast
     signed = lambda x: x.view(np.int64)
     anchors = _rows(docs, lambda d: (Runs(d).anchors(),), "anchor").groupBy("anchor").agg(F.count("*").alias("n"))
-    twice = share(filter_bits(anchors.where("n > 1").select("anchor")))
+    twice = share(sized_filter(stored(anchors.where("n > 1").select("anchor"), "anchors")))
 
     def shared_runs(data: np.ndarray):
         runs = Runs(data)
@@ -112,12 +118,13 @@ def _repeated_spans(docs: DataFrame) -> DataFrame:
         return runs.anchor[own], runs.whole[own], runs.first[own], runs.count[own], np.full(len(own), _key(data)).view(np.uint64)
 
     runs = stored(_rows(docs, shared_runs, "anchor whole first count key"), "runs")
+    concerned = share(sized_filter(stored(runs.select("key").distinct(), "texts")))
     kinds = stored(runs.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("key").alias("key")), "run-kinds")
     # Runs that differ from all others, and one copy of each run that they may share a string with.
     name = F.col("whole").bitwiseXOR(F.col("key")).alias("name")
     alone = kinds.where("n = 1")
-    lonely = share(filter_bits(alone.select(name)))
-    partners = share(filter_bits(kinds.join(alone.select("anchor").distinct(), "anchor", "left_semi").select(name)))
+    lonely = share(sized_filter(alone.select(name)))
+    partners = share(sized_filter(stored(kinds.join(alone.select("anchor").distinct(), "anchor", "left_semi").select(name), "partners")))
 
     def chosen(runs: Runs, data: np.ndarray, bits: np.ndarray) -> np.ndarray:
         return np.flatnonzero(passes(twice.value, signed(runs.anchor)) & passes(bits, signed(runs.whole) ^ _key(data)))
@@ -127,9 +134,9 @@ def _repeated_spans(docs: DataFrame) -> DataFrame:
         text, _, own = runs.strings(chosen(runs, data, partners.value))
         return text, own
 
-    repeated = stored(_rows(docs, strings, "string own").groupBy("string").agg(F.min("own").alias("lo"), F.max("own").alias("hi"))
+    repeated = stored(_rows(docs, strings, "string own", concerned).groupBy("string").agg(F.min("own").alias("lo"), F.max("own").alias("hi"))
                       .where("lo <> hi").select("string"), "repeated-strings")
-    again = share(filter_bits(repeated))
+    again = share(sized_filter(repeated))
 
     def places(data: np.ndarray):
         runs = Runs(data)
@@ -137,7 +144,7 @@ def _repeated_spans(docs: DataFrame) -> DataFrame:
         found = np.flatnonzero(passes(again.value, signed(text)))
         return text[found], at[found], np.full(len(found), _key(data)).view(np.uint64)
 
-    single = _rows(docs, places, "string at key").join(repeated, "string", "left_semi").select("key", "at", F.col("at").alias("to"))
+    single = _rows(docs, places, "string at key", concerned).join(repeated, "string", "left_semi").select("key", "at", F.col("at").alias("to"))
     whole = (runs.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
              .select("key", F.col("first").alias("at"), (F.col("first") + F.col("count") - 1).alias("to")))
     spans = whole.union(single).distinct()
@@ -153,7 +160,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     spans = _repeated_spans(docs)
-    touched = docs.sparkSession.sparkContext.broadcast(filter_bits(spans.select("key")))
+    touched = docs.sparkSession.sparkContext.broadcast(sized_filter(spans.select("key")))
 
     @frees_memory
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
