@@ -10,6 +10,7 @@ ones are spelled out, and scored in plain columns.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tallyloom.sources.tables import read_table
 LONGEST = 4
 SHARDS = 3
 # Bytes of text whose phrases are counted together before they move.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = np.isin(np.arange(256), [0x20, 0x09])
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
@@ -72,12 +73,19 @@ class Phrases:
         out[at] = True
         return out
 
+    @cached_property
+    def plain(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text in lower case with single spaces, and where each of its bytes went."""
+        blank = _BLANK[self.data]
+        kept = ~(blank & np.append(False, blank[:-1]))
+        text = np.where(blank, 0x20, self.data + 32 * ((self.data >= 65) & (self.data <= 90))).astype(np.uint8)
+        return text[kept], np.append(0, np.cumsum(kept))
+
     def spelled(self, at: np.ndarray, length: int) -> pa.Array:
-        """The phrases' text in lower case, with the white space between their words."""
-        begin, end = (self.begin[at], self.end[at + length - 1]) if length else (at, at)
+        text, place = self.plain
+        begin, end = (place[self.begin[at]], place[self.end[at + length - 1]]) if length else (at, at)
         sizes = np.append(0, np.cumsum(end - begin))
-        text = self.data[np.repeat(begin - sizes[:-1], end - begin) + np.arange(sizes[-1])]
-        text = text + 32 * ((text >= 65) & (text <= 90)).astype(np.uint8)
+        text = text[np.repeat(begin - sizes[:-1], end - begin) + np.arange(sizes[-1])]
         return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(sizes.astype(np.int32)), pa.py_buffer(text)])
 
 
@@ -88,9 +96,12 @@ def _passing(bits: Broadcast, keys: np.ndarray, salts: np.ndarray = np.zeros(1,
     return found
 
 
-def _each_block(docs: DataFrame, make: Callable[[Phrases, pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
+def _each_block(docs: DataFrame, start: Callable[[], Callable[[Phrases, pa.Array], pa.RecordBatch]], schema: str) -> DataFrame:
+    """What each task makes of its blocks of text; ``start`` gives it the function for that."""
+
     @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make = start()
         for batch in batches:
             languages, shards = (batch.column(c).to_numpy() for c in ("language", "shard"))
             for row, data, bounds in slices(batch.column("text"), BLOCK):
@@ -107,7 +118,7 @@ def _counted(docs: DataFrame, choose: Callable[[Phrases], list[np.ndarray]], sup
         keys, n = np.unique(np.concatenate(choose(phrases)), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    counts = _each_block(docs, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = _each_block(docs, lambda: count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return stored(counts.where(F.col("n") >= support), name)
 
 
@@ -150,20 +161,28 @@ def frequent_phrases(docs: DataFrame, support: int) -> DataFrame:
     counts = _counted(docs, candidates, support, "phrase-counts")
     frequent = share(sized_filter(counts.select("key")))
 
-    def spell(p: Phrases, lang: pa.Array) -> pa.RecordBatch:
-        found, fit = [], None
-        for n in range(LONGEST + 1):
-            at = p.starts(n, fit, n - 1) if n else every(p, 1)
-            keys = p.keys(at, n)
-            own = _passing(frequent, keys)
-            fit = p.marked(at[own]) if n else None
-            keys, first = np.unique(keys[own], return_index=True)
-            at = at[own][first]
-            found.append((pa.array(keys.view(np.int64)), lang.take(pa.array(p.row[at])), p.spelled(at, n)))
-        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*found)], ["key", "lang", "phrase"])
-
-    texts = _each_block(docs, spell, "key long, lang string, phrase string")
-    texts = texts.select("key", "lang", F.regexp_replace("phrase", "[ \t]+", " ").alias("phrase")).distinct()
+    def speller() -> Callable[[Phrases, pa.Array], pa.RecordBatch]:
+        done = np.zeros(0, np.uint64)  # a task spells each phrase once
+
+        def spell(p: Phrases, lang: pa.Array) -> pa.RecordBatch:
+            nonlocal done
+            found, fit, new = [], None, [done]
+            for n in range(LONGEST + 1):
+                at = p.starts(n, fit, n - 1) if n else every(p, 1)
+                keys = p.keys(at, n)
+                own = _passing(frequent, keys)
+                fit = p.marked(at[own]) if n else None
+                keys, first = np.unique(keys[own], return_index=True)
+                fresh = np.append(done, 0)[np.searchsorted(done, keys)] != keys
+                keys, at = keys[fresh], at[own][first[fresh]]
+                new.append(keys)
+                found.append((pa.array(keys.view(np.int64)), lang.take(pa.array(p.row[at])), p.spelled(at, n)))
+            done = np.sort(np.concatenate(new), kind="stable")
+            return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*found)], ["key", "lang", "phrase"])
+
+        return spell
+
+    texts = _each_block(docs, speller, "key long, lang string, phrase string").distinct()
     return texts.join(counts, "key").select("lang", "phrase", "n")
 
 
