@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.storage import stored
+from tallyloom.llm.storage import stored, with_own_columns
 from tallyloom.sources.tables import read_table
 
+ADDED = ("size", "source_size", "target", "copies")
+# Draws have so many bits; two documents of one source rarely share a draw.
+DRAW_BITS = 24
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,7 +45,25 @@ def source_targets(sizes: DataFrame, share: float, max_repeats: float) -> DataFr
             break
         full = row["full"]
         level = max(level, (share * row["total"] - row["taken"]) / row["open"])
-    return sizes.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)) if row["open"] else cap)
+    full_target = F.when(F.col("weight") > 0, cap).otherwise(0.0)
+    return sizes.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)) if row["open"] else full_target)
+
+
+def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``source, cut, chance``: documents drawn below the cut, and by chance those at it, fill the rest of the target.
+
+    The cut is found by its high bits, then by its low ones, so a source gives at most 4,096 sums a step.
+    """
+    rest = F.col("target") % F.col("source_size")
+    left = targets.where("source_size > 0").select(F.col("source").alias("_s"), rest.alias("rest"), F.lit(0).cast("long").alias("cut"))
+    for bits in (DRAW_BITS // 2, 0):
+        inside = F.shiftright("draw", bits + DRAW_BITS // 2) == F.col("cut") if not bits else F.lit(True)
+        rows = sizes.join(left, F.col("source").eqNullSafe(F.col("_s")) & inside)
+        sums = rows.groupBy("source", "rest", F.shiftright("draw", bits).alias("cut")).agg(F.sum("size").alias("words"))
+        before = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        left = (sums.withColumn("before", before).where("before <= rest AND rest < before + words")
+                .select(F.col("source").alias("_s"), (F.col("rest") - F.col("before")).alias("rest"), "cut", "words"))
+    return left.select("_s", "cut", (F.col("rest") / F.col("words")).alias("chance"))
 
 
 def repetitions(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_repeats: float = 2.0,
@@ -51,28 +72,38 @@ def repetitions(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_rep
 
     ``weights`` has ``source, weight``; a source without a weight gets target 0.  Each
     document is taken floor(rate) times, with rate = target / source_size, plus once more
-    with the remaining fraction as probability, drawn from a hash of its id and text.  So
-    reruns agree, and rows that repeat exactly share one decision.  A null source is a
-    source of its own; an empty table gives an empty result.  Columns of ``docs`` with one
-    of the added names are replaced.
+    with the remaining fraction as probability.  Its draw is a hash of its id and text, and a
+    source takes its lowest draws until their words fill the fraction.  So even small sources
+    come within a document of their target, and reruns agree.  Rows that repeat exactly share
+    one decision.  A null source is a source of its own; an empty table gives an empty result.
+    Columns of ``docs`` with one of the added names are replaced; names that start with ``_``
+    are reserved.
     """
-    docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count())
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    docs = docs.drop(*ADDED).withColumn("size", word_count())
+    drawn = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
+    draw = F.shiftrightunsigned(drawn, 64 - DRAW_BITS)
+    sizes = stored(docs.select("source", "size", draw.alias("draw")), "document-sizes")
     w = weights.select(F.col("source").alias("_s"), F.col("weight").cast("double").alias("weight"))
-    sizes = sizes.join(w, F.col("source").eqNullSafe(F.col("_s")), "left").select(
-        "source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight"))
-    targets = source_targets(sizes, share, max_repeats).select(
-        F.col("source").alias("_s"), "source_size", "target")
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).join(w, F.col("source").eqNullSafe(F.col("_s")), "left")
+    targets = stored(source_targets(totals.select("source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight")), share, max_repeats), "targets")
+    plan = targets.join(_cuts(sizes, targets), F.col("source").eqNullSafe(F.col("_s")), "left").select(
+        F.col("source").alias("_s"), "source_size", "target", "cut", "chance")
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 11) * F.lit(2.0 ** -53)
-    return (docs.join(targets, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-            .withColumn("copies", (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")))
+    second = drawn.bitwiseAND(F.lit((1 << 32) - 1)) * F.lit(2.0**-32)  # bits that the first draw doesn't use
+    more = (F.col("_draw") < F.col("cut")) | ((F.col("_draw") == F.col("cut")) & (F.col("_second") < F.col("chance")))
+    return (docs.withColumns({"_draw": draw, "_second": second}).join(plan, F.col("source").eqNullSafe(F.col("_s")))
+            .withColumn("copies", (F.floor(rate) + F.when(more, 1).otherwise(0)).cast("int"))
+            .drop("_s", "_draw", "_second", "cut", "chance"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The mix itself: the columns of ``docs``, each document as often as it is taken."""
-    taken = repetitions(docs, weights, **options).where(F.col("copies") > 0)
-    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
+    """The mix itself: ``docs`` with its own columns, each document as often as it is taken."""
+
+    def copies(rows: DataFrame) -> DataFrame:
+        taken = repetitions(rows, weights, **options).where(F.col("copies") > 0)
+        return taken.select("*", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("_copy"))
+
+    return with_own_columns(docs, ADDED, copies)
 
 
 def ranked_weights(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1)) -> DataFrame:

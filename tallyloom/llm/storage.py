@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.sources.tables import work_dir
 
@@ -17,3 +20,9 @@ def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataF
     path = work_dir(spark, purpose)
     df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_own_columns(docs: DataFrame, added: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows that ``change`` gives, with the columns of ``docs``, even those whose names it uses for its own."""
+    aside = {c: f"_own_{c}" for c in docs.columns if c in set(added)}
+    return change(docs.withColumnsRenamed(aside)).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
