@@ -15,13 +15,14 @@ from tallyloom.llm.jaccard_join import keep_one
 from tallyloom.llm.mixing import mix_sources, ranked_weights
 from tallyloom.llm.quality import quality
 from tallyloom.llm.sharding import shard_rows
-from tallyloom.llm.storage import stored
+from tallyloom.llm.storage import stored, with_own_columns
 from tallyloom.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that read like the trusted ones of their language."""
-    return quality(docs, read_table(spark, tables_dir, "labels")).where("keep").select(*docs.columns)
+    labels = read_table(spark, tables_dir, "labels")
+    return with_own_columns(docs, ("perplexity", "threshold", "keep"), lambda rows: quality(rows, labels).where("keep"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return benchmark_matches(docs, benchmark_items(spark, tables_dir)).where(F.size("matches") == 0).select(*docs.columns)
+    items = benchmark_items(spark, tables_dir)
+    return with_own_columns(docs, ["matches"], lambda rows: benchmark_matches(rows, items).where(F.size("matches") == 0))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
