@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from tallyloom.llm.storage import stored, with_own_columns
 from tallyloom.sources.tables import read_table
 
 ADDED = ("size", "source_size", "target", "copies")
+# Tables of up to so many sources, a few MB, go to every task; larger ones are joined by source.
+FEW_SOURCES = 100_000
 # Draws have so many bits; two documents of one source rarely share a draw.
 DRAW_BITS = 24
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,7 +51,7 @@ def source_targets(sizes: DataFrame, share: float, max_repeats: float) -> DataFr
     return sizes.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)) if row["open"] else full_target)
 
 
-def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+def _cuts(sizes: DataFrame, targets: DataFrame, near: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``source, cut, chance``: documents drawn below the cut, and by chance those at it, fill the rest of the target.
 
     The cut is found by its high bits, then by its low ones, so a source gives at most 4,096 sums a step.
@@ -58,7 +60,7 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     left = targets.where("source_size > 0").select(F.col("source").alias("_s"), rest.alias("rest"), F.lit(0).cast("long").alias("cut"))
     for bits in (DRAW_BITS // 2, 0):
         inside = F.shiftright("draw", bits + DRAW_BITS // 2) == F.col("cut") if not bits else F.lit(True)
-        rows = sizes.join(left, F.col("source").eqNullSafe(F.col("_s")) & inside)
+        rows = sizes.join(near(left), F.col("source").eqNullSafe(F.col("_s")) & inside)
         sums = rows.groupBy("source", "rest", F.shiftright("draw", bits).alias("cut")).agg(F.sum("size").alias("words"))
         before = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         left = (sums.withColumn("before", before).where("before <= rest AND rest < before + words")
@@ -86,12 +88,13 @@ def repetitions(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_rep
     w = weights.select(F.col("source").alias("_s"), F.col("weight").cast("double").alias("weight"))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).join(w, F.col("source").eqNullSafe(F.col("_s")), "left")
     targets = stored(source_targets(totals.select("source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight")), share, max_repeats), "targets")
-    plan = targets.join(_cuts(sizes, targets), F.col("source").eqNullSafe(F.col("_s")), "left").select(
+    near = F.broadcast if targets.count() <= FEW_SOURCES else lambda rows: rows  # spares large sources a shuffle
+    plan = targets.join(_cuts(sizes, targets, near), F.col("source").eqNullSafe(F.col("_s")), "left").select(
         F.col("source").alias("_s"), "source_size", "target", "cut", "chance")
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     second = drawn.bitwiseAND(F.lit((1 << 32) - 1)) * F.lit(2.0**-32)  # bits that the first draw doesn't use
     more = (F.col("_draw") < F.col("cut")) | ((F.col("_draw") == F.col("cut")) & (F.col("_second") < F.col("chance")))
-    return (docs.withColumns({"_draw": draw, "_second": second}).join(plan, F.col("source").eqNullSafe(F.col("_s")))
+    return (docs.withColumns({"_draw": draw, "_second": second}).join(near(plan), F.col("source").eqNullSafe(F.col("_s")))
             .withColumn("copies", (F.floor(rate) + F.when(more, 1).otherwise(0)).cast("int"))
             .drop("_s", "_draw", "_second", "cut", "chance"))
 
