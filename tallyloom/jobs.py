@@ -135,7 +135,7 @@ def panel_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def young_adults_with_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return households.young_adults_with_parents(read_persons(spark, tables_dir))
+    return households.young_adults_with_parents(read_persons(spark, tables_dir), read_table(spark, tables_dir, "relationships"))
 
 
 # Profiling and validation.
@@ -304,12 +304,11 @@ def top_occupations_young_grads(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def real_wages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wages.real_wages(read_persons(spark, tables_dir))
+    return wages.real_wages(read_persons(spark, tables_dir), read_table(spark, tables_dir, "price_index"))
 
 
 def degree_mismatch_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wages.degree_mismatch_by_occupation(read_persons(spark, tables_dir),
-                                               read_table(spark, tables_dir, "codebook_vars"))
+    return wages.degree_mismatch_by_occupation(read_persons(spark, tables_dir), read_table(spark, tables_dir, "occupations"))
 
 
 # Models.

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from tallyloom.functions.estimators import weight_total
 from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
 from tallyloom.operators.quantiles import exact_quantiles
+from tallyloom.operators.sketches import LOG_REGISTERS, SIZE, merged
 from tallyloom.sources.codebook import codebook_value_labels, newest_codebook
 
 
@@ -71,32 +72,47 @@ def _distinct_key() -> Column:
     return F.when(F.col("value").isNotNull(), F.struct("whole", "value"))
 
 
-def _in_table_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return df.orderBy(order)
+def _a_row_per_column(stats: DataFrame, persons: DataFrame) -> DataFrame:
+    """The statistics in table order; a column of an empty table has counts of 0 and no statistics."""
+    names = describe_columns(persons).select(F.col("column_name").alias("_name"), "position")
+    counts = [c for c in ("count", "null_count") if c in stats.columns]
+    return (names.join(stats, F.col("_name") == F.col("column_name"), "left").withColumn("column_name", F.col("_name"))
+            .fillna(0, counts).orderBy("position").select(*stats.columns))
+
+
+def _spread(parts: str) -> Column:
+    """Standard deviation from the count, mean and squared deviations of each part."""
+    total = lambda value: F.aggregate(parts, F.lit(0.0), lambda sum_, p: sum_ + value(p))
+    n = total(lambda p: p["n"])
+    mean = total(lambda p: p["n"] * p["mean"]) / n
+    squares = total(lambda p: p["squares"] + p["n"] * (p["mean"] - mean) * (p["mean"] - mean))
+    return F.when(n > 1, F.sqrt(squares / (n - 1)))
 
 
 def summarize_columns(persons: DataFrame) -> DataFrame:
     """Approximate profile of every column: range, nulls, mean, spread, distinct count, quartiles.
 
-    HyperLogLog++ at 1% relative error and quantile sketches keep every
-    aggregation buffer bounded whatever the table size.  The table is first
-    unpivoted to (column_name, value) so each row feeds one set of sketches,
-    grouped by column, instead of one wide row of nineteen sets.
+    The table is first unpivoted to (column_name, value), so each row feeds one set of sketches.
+    Sketches have a bounded size whatever the table size and are merged in several steps.  A
+    column without values has no statistics but its number of rows and nulls.
     """
     v = F.col("value")
-    qs = F.percentile_approx(v, [0.25, 0.5, 0.75], 10000)
-    prof = (_long_values(persons).groupBy("column_name")
-            .agg(F.min(v).alias("min"), F.max(v).alias("max"),
-                 F.approx_count_distinct(F.when(v.isNotNull(), F.xxhash64("whole", v)), 0.01).alias("approx_unique"),
-                 F.avg(v).alias("avg"), F.stddev_samp(v).alias("std"),
-                 qs.alias("qs"), F.count(F.lit(1)).alias("count"),
-                 F.count_if(v.isNull()).alias("nulls")))
-    out = prof.select("column_name", "min", "max", "approx_unique", "avg", "std",
-                      F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("q50"), F.col("qs")[2].alias("q75"),
-                      "count",
-                      F.try_divide(F.lit(100.0) * F.col("nulls"), F.col("count")).alias("null_percentage"))
-    return _in_table_order(out, persons.columns)
+    key = F.when(v.isNotNull(), F.xxhash64("whole", v))
+    part = F.struct(F.count(v).cast("double").alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("squares"))
+    first = {"min": F.min(v), "max": F.max(v), "distinct": F.hll_sketch_agg(key, LOG_REGISTERS), "part": part,
+             "ranks": F.kll_sketch_agg_double(v, SIZE), "rows": F.count(F.lit(1)), "nulls": F.count_if(v.isNull())}
+    then = {"min": F.min("min"), "max": F.max("max"), "distinct": F.hll_sketch_estimate(F.hll_union_agg("distinct")),
+            "parts": F.collect_list(F.when(F.col("part.n") > 0, F.col("part"))),  # one for each merging task
+            "ranks": F.kll_merge_agg_double("ranks"), "count": F.sum("rows"), "nulls": F.sum("nulls")}
+    profile = merged(_long_values(persons), ["column_name"], first, then)
+    some = F.col("count") > F.col("nulls")
+    mean = F.aggregate("parts", F.lit(0.0), lambda sum_, p: sum_ + p["mean"] * (p["n"] / (F.col("count") - F.col("nulls"))))
+    quartile = lambda q: F.when(some, F.kll_sketch_get_quantile_double("ranks", F.lit(q)))
+    out = profile.select("column_name", "min", "max", F.when(some, F.col("distinct")).alias("approx_unique"),
+                         F.when(some, mean).alias("avg"), _spread("parts").alias("std"),
+                         quartile(0.25).alias("q25"), quartile(0.5).alias("q50"), quartile(0.75).alias("q75"),
+                         "count", F.try_divide(F.lit(100.0) * F.col("nulls"), F.col("count")).alias("null_percentage"))
+    return _a_row_per_column(out, persons)
 
 
 def summarize_columns_exact(persons: DataFrame) -> DataFrame:
@@ -107,7 +123,6 @@ def summarize_columns_exact(persons: DataFrame) -> DataFrame:
     aggregations keyed by column, with the quartiles found by the bucketed
     exact-quantile operator rather than by one task holding a column's values.
     """
-    cols = persons.columns
     long = _long_values(persons)
     stats = (long.groupBy("column_name")
              .agg(F.min("value").alias("min"), F.max("value").alias("max"),
@@ -124,7 +139,7 @@ def summarize_columns_exact(persons: DataFrame) -> DataFrame:
     joined = (stats.join(quart, "column_name", "left")
               .select("column_name", "min", "max", "distinct_count", "avg", "std",
                       "q25", "q50", "q75", "count", "null_count"))
-    return _in_table_order(joined, cols)
+    return _a_row_per_column(joined.withColumn("distinct_count", F.when(F.col("min").isNotNull(), F.col("distinct_count"))), persons)
 
 
 def summarize_columns_exact_sql(columns: list[str]) -> str:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import predicates as P
-from tallyloom.functions.estimators import exact_median, rounded_difference, weighted_mean, weighted_rate
+from tallyloom.functions.estimators import rounded_difference, weighted_mean, weighted_rate
 from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
+from tallyloom.operators.medians import with_medians
 from tallyloom.plans import labour as L
 
 REPORT_COLUMNS = ["question", "YEAR", "segment", "metric", "value"]
@@ -30,7 +31,7 @@ def _long(df: DataFrame, question: str, segment: str | None = None) -> DataFrame
 
 
 def per_year_answers(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Every per-year labour answer from one aggregation over the whole table.
+    """Every per-year labour answer: one aggregation over the whole table, and one for the median wages.
 
     Each question's cohort is applied inside its aggregates, and a count of
     its cohort rows (``n_young``, ``n_adult``, ``n_q3``, ``n_q4``, ``n_q6``)
@@ -45,24 +46,25 @@ def per_year_answers(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Dat
     w = spec.weight
     young_rate = weighted_rate(unemp & young, in_lf & young, w)
     adult_rate = weighted_rate(unemp & adult, in_lf & adult, w)
-    return persons.groupBy("YEAR").agg(
+    answers = persons.groupBy("YEAR").agg(
         F.count_if(young).alias("n_young"), F.count_if(adult).alias("n_adult"),
         F.count_if(q3).alias("n_q3"), F.count_if(q4).alias("n_q4"), F.count_if(q6).alias("n_q6"),
         young_rate.alias("young_unemp_pct"),
         adult_rate.alias("all_unemp_pct"),
-        exact_median("INCWAGE", q3).alias("median_wage"),
         weighted_mean(F.when(q3, F.col("INCWAGE")), w).alias("weighted_mean_wage"),
         weighted_rate(q4 & P.part_time(spec), q4, w).alias("part_time_pct"),
-        weighted_rate(young & emp, young, w).alias("emp_pop_pct"),
-        exact_median("INCWAGE", q6 & young).alias("young_grad_wage"),
-        exact_median("INCWAGE", q6 & P.established(spec)).alias("estab_grad_wage"))
+        weighted_rate(young & emp, young, w).alias("emp_pop_pct"))
+    # The cohort of the third question is the young half of the sixth's.
+    medians = with_medians(answers, persons.where(q6), ["YEAR"], "INCWAGE", {"young": young, "established": P.established(spec)})
+    return medians.select(*answers.columns, F.round("young").alias("median_wage"), F.round("young").alias("young_grad_wage"),
+                          F.round("established").alias("estab_grad_wage"))
 
 
 def labour_report(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """All eight labour-market answers as one long table: question, year, segment, metric, value.
 
-    Two scans instead of eight: every per-year answer comes from one
-    aggregation over the whole table, each question's cohort applied inside
+    Three scans instead of eight: every per-year answer but the medians comes
+    from one aggregation over the whole table, each question's cohort applied inside
     its aggregates rather than as a row filter, with a count of its cohort
     rows so that a year appears for a question exactly when its own query
     would return it.  Only the by-sex answer (Q7), keyed differently, has
@@ -101,7 +103,7 @@ def findings_by_year(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Dat
     """Young rate, adult rate and young graduate median wage, the compared years side by side.
 
     Always three rows in the listed order; a year without a value gives NULL.
-    One scan: the values come from :func:`per_year_answers`.
+    The values come from :func:`per_year_answers`.
     """
     y0, y1 = spec.compared_years
     per_year = per_year_answers(persons.where(F.col("YEAR").isin(y0, y1)), spec)

@@ -8,14 +8,15 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tallyloom.functions import predicates as P
-from tallyloom.functions.estimators import exact_median, percent, weight_total, weighted_mean
+from tallyloom.functions.estimators import exact_median, percent, weight_total, weighted_mean, weighted_rate
 from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
+from tallyloom.operators.medians import with_medians
 from tallyloom.operators.quantiles import exact_quantiles
+from tallyloom.operators.sketches import approximate_quantiles
 from tallyloom.sources.codebook import codebook_value_labels, newest_codebook
 
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -99,16 +100,10 @@ GROUP BY YEAR ORDER BY YEAR
 """
 
 
-def wage_quantiles_approx(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC,
-                          accuracy: int = 10000) -> DataFrame:
-    """Approximate wage deciles per year from a bounded-size quantile sketch.
-
-    Rank error is at most about n / ``accuracy``; the sketch has the same
-    size whatever the table size.
-    """
-    qs = F.percentile_approx("INCWAGE", DECILES, accuracy)
-    per_year = employed_adult_wages(persons, spec).groupBy("YEAR").agg(qs.alias("w"))
-    return (per_year.select("YEAR", F.posexplode("w").alias("i", "wage"))
+def wage_quantiles_approx(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Approximate wage deciles per year, from sketches of a size that doesn't grow with the table."""
+    per_year = approximate_quantiles(employed_adult_wages(persons, spec), ["YEAR"], "INCWAGE", DECILES)
+    return (per_year.select("YEAR", F.posexplode("quantiles").alias("i", "wage"))
             .select("YEAR", F.element_at(F.array(*[F.lit(q) for q in DECILES]), F.col("i") + 1).alias("q"),
                     F.col("wage").cast("bigint").alias("wage"))
             .orderBy("YEAR", "q"))
@@ -183,88 +178,65 @@ WHERE rk <= 10 ORDER BY YEAR, rank
 """
 
 
-# Consumer price index for all urban consumers (CPI-U), US city average,
-# annual averages (1982-84 = 100), as published by the Bureau of Labor
-# Statistics.  Keyed by calendar year; survey wages refer to the year before
-# the survey.
-CPI_U_ANNUAL_AVERAGE = {
-    2018: 251.107,
-    2019: 255.657,
-    2020: 258.811,
-    2021: 270.970,
-    2022: 292.655,
-    2023: 304.702,
-}
+def real_wages(persons: DataFrame, price_index: DataFrame, base_year: int = 2023, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Young graduates' median and weighted mean wage in dollars of ``base_year``, rounded once, at the end.
+
+    ``price_index`` has ``year, price_level``.  Wages were earned in the year before the survey,
+    so that year's prices deflate them; a year without prices gives null wages.
+    """
+    cohort = P.all_of(P.young(spec), P.graduate(spec), P.employed(spec), P.valid_wage(spec))
+    rows = persons.where(cohort)
+    means = rows.groupBy("YEAR").agg(weighted_mean("INCWAGE", spec.weight, digits=None).alias("mean"))
+    wages = with_medians(means, rows, ["YEAR"], "INCWAGE", {"median": None}).withColumn("wage_year", F.col("YEAR") - 1)
+    base = price_index.where(F.col("year") == base_year).select("price_level").scalar()
+    factors = price_index.select(F.col("year").alias("wage_year"), F.try_divide(base, F.col("price_level")).alias("factor"))  # a row a year
+    real = lambda wage: F.round(F.col("factor") * F.col(wage))
+    return (wages.join(F.broadcast(factors), "wage_year", "left")
+            .select("YEAR", "wage_year", real("median").alias("real_median_wage"), real("mean").alias("real_weighted_mean_wage"))
+            .orderBy("YEAR"))
 
 
-def deflators(spark: SparkSession, index: dict[int, float], base_year: int) -> DataFrame:
-    """(income_year, factor) turning nominal dollars of each year into dollars of ``base_year``."""
-    schema = StructType([StructField("income_year", LongType()), StructField("factor", DoubleType())])
-    base = index[base_year]
-    return spark.createDataFrame([(y, base / v) for y, v in sorted(index.items())], schema)
+REAL_WAGES_SQL = """
+WITH w AS (
+  SELECT YEAR, YEAR - 1 AS wage_year, MEDIAN(INCWAGE) AS med,
+    CAST(SUM(CAST(INCWAGE AS DECIMAL(20,0)) * CAST(ASECWT AS DECIMAL(18,4))) AS DOUBLE)
+      / NULLIF(CAST(SUM(CAST(ASECWT AS DECIMAL(18,4))) AS DOUBLE), 0) AS mean
+  FROM persons
+  WHERE AGE BETWEEN 22 AND 27 AND EDUC >= 111 AND EMPSTAT IN (10, 12)
+    AND INCWAGE > 0 AND INCWAGE NOT IN (99999998, 99999999)
+  GROUP BY YEAR),
+f AS (
+  SELECT year AS wage_year, (SELECT price_level FROM price_index WHERE year = 2023) / NULLIF(price_level, 0) AS factor
+  FROM price_index)
+SELECT YEAR, wage_year, ROUND(factor * med, 0) AS real_median_wage, ROUND(factor * mean, 0) AS real_weighted_mean_wage
+FROM w LEFT JOIN f USING (wage_year) ORDER BY YEAR
+"""
 
 
-def real_wages(persons: DataFrame, index: dict[int, float] = CPI_U_ANNUAL_AVERAGE,
-               base_year: int | None = None, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Young graduate median and weighted mean wages in constant dollars.
+def degree_mismatch_by_occupation(persons: DataFrame, occupations: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Weighted share of employed young graduates whose occupation asks for less than a degree, by year.
 
-    Each survey's wages are for the previous calendar year, so survey year Y
-    is deflated with the index of Y - 1 and expressed in dollars of
-    ``base_year`` (default: the latest year of the index).  Years without an
-    index value get NULL real wages.  The deflators are a few rows, broadcast.
+    ``occupations`` has ``OCC, entry_educ``.  Graduates in an occupation that it lacks, or whose
+    entry education it doesn't know, are counted apart and take no part in the share.
     """
-    base_year = max(index) if base_year is None else base_year
-    factors = deflators(persons.sparkSession, index, base_year)
-    nominal = young_grad_wages_nominal(persons, spec)
-    return (nominal.join(F.broadcast(factors), "income_year", "left")
-            .select("YEAR", "income_year", F.lit(base_year).cast("bigint").alias("base_year"),
-                    F.round("median_wage", 0).alias("median_wage"),
-                    F.round(F.col("median_wage") * F.col("factor"), 0).alias("real_median_wage"),
-                    F.round("weighted_mean_wage", 0).alias("weighted_mean_wage"),
-                    F.round(F.col("weighted_mean_wage") * F.col("factor"), 0).alias("real_weighted_mean_wage"))
+    graduates = persons.where(P.all_of(P.young(spec), P.graduate(spec), P.employed(spec)))
+    # One row for each occupation code.
+    rows = graduates.join(F.broadcast(occupations.select("OCC", "entry_educ")), "OCC", "left")
+    known = F.col("entry_educ").isNotNull()
+    return (rows.groupBy("YEAR")
+            .agg(weighted_rate(F.col("entry_educ") < spec.grad_min, known, spec.weight).alias("mismatch_pct"),
+                 F.count_if(known).alias("classified_rows"), F.count_if(~known).alias("unclassified_rows"))
             .orderBy("YEAR"))
 
 
-def young_grad_wages_nominal(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Unrounded median and weighted mean wage of employed young graduates, with the income year."""
-    cohort = P.all_of(P.young(spec), P.graduate(spec), P.employed(spec), P.valid_wage(spec))
-    return (persons.where(cohort)
-            .groupBy("YEAR")
-            .agg(exact_median("INCWAGE", digits=None).alias("median_wage"),
-                 weighted_mean("INCWAGE", spec.weight, digits=None).alias("weighted_mean_wage"))
-            .withColumn("income_year", F.col("YEAR") - 1))
-
-
-def degree_mismatch_by_occupation(persons: DataFrame, codebook_vars: DataFrame,
-                                  threshold_pct: float = 50.0,
-                                  spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Share of employed young graduates working in occupations that do not need a degree.
-
-    The tables carry no occupational education requirement, so an
-    occupation counts as a graduate occupation when at least
-    ``threshold_pct`` percent of its employed workers aged 22 or over (all
-    years, weighted) hold a degree.  The per-occupation table is small and
-    broadcast back to the young graduates.  The most common non-graduate
-    occupation of each year is named from the codebook.
-    """
-    workers = persons.where(P.adult(spec) & P.employed(spec))
-    per_occ = (workers.groupBy("OCC")
-               .agg(percent(weight_total(spec.weight, P.graduate(spec)),
-                            weight_total(spec.weight), 1).alias("grad_share_pct"))
-               .withColumn("needs_degree", F.coalesce(F.col("grad_share_pct") >= threshold_pct, F.lit(False))))
-    young_grads = persons.where(P.all_of(P.young(spec), P.graduate(spec), P.employed(spec)))
-    flagged = young_grads.join(F.broadcast(per_occ.select("OCC", "needs_degree")), "OCC", "left") \
-        .withColumn("mismatched", ~F.coalesce(F.col("needs_degree"), F.lit(False)))
-    per_year = (flagged.groupBy("YEAR")
-                .agg(F.count(F.lit(1)).alias("young_grads"),
-                     F.count_if("mismatched").alias("mismatched_rows"),
-                     percent(weight_total(spec.weight, F.col("mismatched")),
-                             weight_total(spec.weight)).alias("mismatch_pct")))
-    top = (flagged.where("mismatched").groupBy("YEAR", "OCC")
-           .agg(F.coalesce(weight_total(spec.weight), F.lit(0.0)).alias("w"))
-           .withColumn("r", F.row_number().over(
-               Window.partitionBy("YEAR").orderBy(F.desc("w"), F.col("OCC").asc_nulls_last())))
-           .where("r = 1")
-           .join(F.broadcast(occupation_labels(codebook_vars)), "OCC", "left")
-           .select("YEAR", F.col("OCC").alias("top_mismatch_occ"), F.col("label").alias("top_mismatch_label")))
-    return per_year.join(top, "YEAR", "left").orderBy("YEAR")
+DEGREE_MISMATCH_BY_OCCUPATION_SQL = """
+WITH g AS (
+  SELECT YEAR, entry_educ, CAST(ASECWT AS DECIMAL(18,4)) AS w
+  FROM persons LEFT JOIN occupations USING (OCC)
+  WHERE AGE BETWEEN 22 AND 27 AND EDUC >= 111 AND EMPSTAT IN (10, 12))
+SELECT YEAR,
+  ROUND(100.0 * CAST(SUM(w) FILTER (WHERE entry_educ < 111) AS DOUBLE)
+        / NULLIF(CAST(SUM(w) FILTER (WHERE entry_educ IS NOT NULL) AS DOUBLE), 0), 1) AS mismatch_pct,
+  COUNT(entry_educ) AS classified_rows, COUNT(*) - COUNT(entry_educ) AS unclassified_rows
+FROM g GROUP BY YEAR ORDER BY YEAR
+"""

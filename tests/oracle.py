@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("persons", "extract_lines", "codebook_vars", "samples", "relationships")
+TABLES = ("persons", "extract_lines", "codebook_vars", "samples", "relationships", "occupations", "price_index")
 
 
 def _connect(tables_dir: str):

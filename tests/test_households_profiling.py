@@ -9,15 +9,12 @@ from tests.conftest import tables_dir
 from tests.oracle import assert_same, duckdb_result
 
 CASES = [
-    (H.household_summary, H.HOUSEHOLD_SUMMARY_SQL, False),
-    (H.multi_person_households, H.MULTI_PERSON_HOUSEHOLDS_SQL, True),
     (H.household_members, H.HOUSEHOLD_MEMBERS_SQL, False),
     (H.household_size_distribution, H.HOUSEHOLD_SIZE_DISTRIBUTION_SQL, True),
     (H.earner_households, H.EARNER_HOUSEHOLDS_SQL, True),
     (H.population_totals, H.POPULATION_TOTALS_SQL, True),
     (H.distinct_households, H.DISTINCT_HOUSEHOLDS_SQL, True),
     (H.panel_match_rate, H.PANEL_MATCH_RATE_SQL, True),
-    (H.young_adults_with_parents, H.YOUNG_ADULTS_WITH_PARENTS_SQL, True),
     (PR.extract_summary, PR.EXTRACT_SUMMARY_SQL, False),
     (PR.key_uniqueness, PR.KEY_UNIQUENESS_SQL, False),
     (PR.repeated_person_keys, PR.REPEATED_PERSON_KEYS_SQL, False),
@@ -61,6 +58,22 @@ def test_summarize_approx_within_bounds(spark):
         assert g["count"] == e["count"]
         assert abs(g.approx_unique - e.distinct_count) <= 0.05 * e.distinct_count + 1
         assert g["min"] == e["min"] and g["max"] == e["max"]
+        assert g.avg == pytest.approx(e["avg"], rel=1e-9) and g.std == pytest.approx(e["std"], rel=1e-6, abs=1e-9)
+        assert g.null_percentage == pytest.approx(100 * e.null_count / e["count"])
+        values = duckdb_result(f"SELECT {c} AS v FROM persons WHERE {c} IS NOT NULL ORDER BY 1", d).v.astype(float).values
+        for q, found in ((0.25, g.q25), (0.5, g.q50), (0.75, g.q75)):
+            low, high = (values[min(max(int(x * len(values)), 0), len(values) - 1)] for x in (q - 0.01, q + 0.01))
+            assert low <= found <= high
+
+
+def test_columns_without_values_have_no_statistics(spark):
+    rows = spark.createDataFrame([(None, 3)], "ASECWT double, YEAR long")
+    for profile, nulls in ((PR.summarize_columns, 100.0), (PR.summarize_columns_exact, 1)):
+        empty, year = profile(rows).collect()
+        assert (empty.column_name, *empty[1:9]) == ("ASECWT", *[None] * 8) and tuple(empty[9:]) == (1, nulls)
+        assert (year.column_name, year.min, year.q50, year.avg, year.std) == ("YEAR", 3.0, 3.0, 3.0, None)
+        gone = profile(rows.limit(0)).collect()
+        assert [r.column_name for r in gone] == ["ASECWT", "YEAR"] and all(r["count"] == 0 and r.q50 is None for r in gone)
 
 
 def test_preview_rows(spark):

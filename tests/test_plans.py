@@ -16,6 +16,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _scans(df) -> int:
+    """Scans that run; counts used twice are made once."""
+    df.collect()
+    return _plan(df).split("== Initial Plan ==")[0].count("FileScan parquet")
+
+
 def _read_schemas(plan: str) -> list[str]:
     return re.findall(r"ReadSchema: struct<([^>]*)>", plan)
 
@@ -34,8 +40,7 @@ def test_young_unemployment_reads_five_columns_and_pushes_the_age_filter(spark):
 @pytest.mark.parametrize("fn", [L.grad_wage_comparison, L.unemployment_gap, L.unemployment_rollup,
                                 H.household_summary, H.household_size_distribution])
 def test_one_scan(spark, fn):
-    plan = _plan(fn(read_persons(spark, tables_dir("sf0.01"))))
-    assert plan.count("FileScan parquet") == 1
+    assert _scans(fn(read_persons(spark, tables_dir("sf0.01")))) == 1
 
 
 def test_household_distribution_shuffles_once_on_the_household_key(spark):
@@ -64,9 +69,10 @@ def test_linkage_drops_the_unlinkable_id_before_its_exchange(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(CPSIDV", plan)) == 1
 
 
-def test_reports_scan_once_or_twice(spark):
+def test_reports_share_scans(spark):
     from tallyloom.plans import reports as R
     p = read_persons(spark, tables_dir("sf0.01"))
-    assert _plan(R.findings_by_year(p)).count("FileScan parquet") == 1
-    assert _plan(R.gap_change(p)).count("FileScan parquet") == 1
-    assert _plan(R.labour_report(p)).count("FileScan parquet") == 2
+    # Rates come from one scan, median wages from another, and answers by sex from a third.
+    assert _scans(R.gap_change(p)) == 1
+    assert _scans(R.findings_by_year(p)) == 2
+    assert _scans(R.labour_report(p)) == 3

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.plans import households as H
 from tallyloom.plans import wages as WG
 from tallyloom.sources.tables import read_persons, read_table
 from tests.conftest import tables_dir
@@ -53,19 +54,11 @@ def test_approx_deciles_within_rank_bounds(spark):
         assert r.wage in v[lo - 1:hi]
 
 
-def test_real_wages_deflate_to_latest_year(spark):
-    persons = read_persons(spark, tables_dir("sf0.01"))
-    rows = {r.YEAR: r for r in WG.real_wages(persons).collect()}
-    r24 = rows[2024]
-    assert r24.income_year == 2023 and r24.base_year == 2023
-    assert r24.real_median_wage == r24.median_wage
-    r19 = rows[2019]
-    factor = WG.CPI_U_ANNUAL_AVERAGE[2023] / WG.CPI_U_ANNUAL_AVERAGE[2018]
-    assert abs(r19.real_weighted_mean_wage - r19.weighted_mean_wage * factor) <= 1.0
-
-
-def test_degree_mismatch_shares_are_percentages(spark):
-    d = tables_dir("odd")
-    rows = WG.degree_mismatch_by_occupation(read_persons(spark, d), read_table(spark, d, "codebook_vars")).collect()
-    assert rows and all(0 <= r.mismatch_pct <= 100 for r in rows if r.mismatch_pct is not None)
-    assert all(r.mismatched_rows <= r.young_grads for r in rows)
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_answers_from_other_tables_match_duckdb(spark, data):
+    d = tables_dir(data)
+    persons = read_persons(spark, d)
+    for answer, sql in ((WG.real_wages(persons, read_table(spark, d, "price_index")), WG.REAL_WAGES_SQL),
+                        (WG.degree_mismatch_by_occupation(persons, read_table(spark, d, "occupations")), WG.DEGREE_MISMATCH_BY_OCCUPATION_SQL),
+                        (H.young_adults_with_parents(persons, read_table(spark, d, "relationships")), H.YOUNG_ADULTS_WITH_PARENTS_SQL)):
+        assert_same(answer, sql, d, ordered=True)

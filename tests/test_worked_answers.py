@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.plans import labour as L
-from tallyloom.plans.households import household_weight_totals
+from tallyloom.plans.households import household_summary, household_weight_totals, multi_person_households
 from tallyloom.plans.profiling import approx_distinct_persons, summarize_columns_exact
-from tallyloom.plans.reports import grad_wage_gap_change
+from tallyloom.plans.reports import findings_by_year, gap_change, grad_wage_gap_change, labour_report
 from tallyloom.sources.codebook import codebook_value_labels
 from tallyloom.sources.tables import write_by_year
 
@@ -44,6 +44,10 @@ ANSWERS = {
     L.grad_wage_comparison: [(2019, 37501.0, 90000.0), (2024, 60000.0, N), (2027, N, 60000.0)],
     L.young_unemployment_by_sex: [(2019, "female", N), (2019, "male", 12.5), (2024, "female", N), (2024, "male", 100.0),
                                   (2024, N, N), (2025, "male", N), (2026, "female", N)],
+    L.unemployed_youth_counts: [(2019, 1, 100.0), (2024, 1, 200.5), (2026, 1, 0.0)],
+    L.year_over_year_change: [(2019, 6.3, N, N), (2024, 20.1, 2019, 13.8), (2025, N, 2024, N), (2026, N, 2025, N)],
+    gap_change: [(-6.2, 12.1, 18.3, True)],
+    findings_by_year: [("young_unemp_pct", 6.3, 20.1), ("all_unemp_pct", 12.5, 8.0), ("median_wage", 37501.0, 60000.0)],
     L.unemployment_gap: [(2019, 6.3, 12.5, -6.2), (2024, 20.1, 8.0, 12.1), (2025, N, N, N), (2026, N, N, N), (2027, N, N, N)],
 }
 
@@ -60,6 +64,37 @@ def test_answers(persons, question):
     assert [tuple(r) for r in question(persons).collect()] == ANSWERS[question]
 
 
+def test_report_holds_every_answer(persons):
+    """Each value of the long report is that of the question's own answer, and none is missing."""
+    report = {(r.question, r.YEAR, r.segment, r.metric): r.value for r in labour_report(persons).collect()}
+    want = {}
+    questions = [L.young_unemployment, L.all_unemployment, L.young_grad_wages, L.young_grad_part_time, L.young_employment_ratio,
+                 L.grad_wage_comparison, L.young_unemployment_by_sex, L.unemployment_gap]
+    for i, question in enumerate(questions, 1):
+        names = question(persons).columns
+        for row in ANSWERS[question]:
+            cells = dict(zip(names, row))
+            year, segment = cells.pop("YEAR"), cells.pop("sex", None)
+            want.update({(f"Q{i}", year, segment, metric): value for metric, value in cells.items()})
+    assert report == want
+
+
+def test_households_are_rebuilt(persons):
+    found = {(r.YEAR, r.SERIAL): tuple(r)[2:] for r in household_summary(persons).collect()}
+    assert found[2019, 1] == (3, 1, 27, 21) and found[2019, 3] == (3, 2, 50, 10) and len(found) == 12
+
+
+def test_household_ids_on_several_rows(spark):
+    ids = spark.createDataFrame([(i,) for i in (7, 9, 9, 8, 8, None, None, 0, 0, 0)], "CPSID long")
+    assert [tuple(r) for r in multi_person_households(ids).collect()] == [(0, 3), (8, 2), (9, 2)]
+
+
+def test_unemployed_youth_rows(persons):
+    wide = persons.withColumn("CPSID", F.lit(0)).withColumn("OCC", F.lit(1)).withColumn("IND", F.lit(2))
+    found = L.unemployed_youth_rows(wide).select("YEAR", "SERIAL", "AGE", "EMPSTAT").collect()
+    assert [tuple(r) for r in found] == [(2019, 1, 22, 21), (2024, 1, 23, 20), (2026, 1, 25, 21)]
+
+
 def test_wage_gap_needs_both_medians(persons):
     assert tuple(grad_wage_gap_change(persons).first()) == (52499.0, None, None, None)
 
