@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.spec import PERSON_COLUMNS
-from tallyloom.plans import change, households, labour, models, panel, profiling, reports, wages
+from tallyloom.plans import change, households, labour, models, panel, profiling, publishing, reports, wages
 from tallyloom.sources import codebook, ingest
 from tallyloom.streaming import jobs as streams
 from tallyloom.sources.tables import read_person_table, read_persons, read_table, work_dir, write_by_year
@@ -276,6 +276,14 @@ def inconsistent_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel.inconsistent_links(read_persons(spark, tables_dir))
 
 
+def degree_job_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.degree_job_moves(read_persons(spark, tables_dir), read_table(spark, tables_dir, "occupations"))
+
+
+def linked_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.linked_weights(read_persons(spark, tables_dir))
+
+
 # Wages.
 
 def occupation_wage_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,6 +337,10 @@ def unemployment_linearized_errors(spark: SparkSession, tables_dir: str) -> Data
     return models.unemployment_linearized_errors(read_persons(spark, tables_dir))
 
 
+def gap_change_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.gap_change_significance(read_persons(spark, tables_dir))
+
+
 # Change between the compared years.
 
 def young_share_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,7 +355,17 @@ def young_unemployment_decomposition(spark: SparkSession, tables_dir: str) -> Da
 
 def answer_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What publishing the newest extract would change in the labour report."""
-    return reports.answer_revisions(read_persons(spark, tables_dir), upsert_sample(spark, tables_dir))
+    persons = read_persons(spark, tables_dir)
+    revised = ingest.with_newest_extract(persons, read_table(spark, tables_dir, "extract_lines"), read_table(spark, tables_dir, "codebook_vars"))
+    return reports.answer_revisions(persons, revised)
+
+
+def publish_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answers that are published together with the person table once the newest extract is merged into it."""
+    root = work_dir(spark, "published")
+    publishing.start(read_persons(spark, tables_dir), root)
+    publishing.publish_extract(read_table(spark, tables_dir, "extract_lines"), read_table(spark, tables_dir, "codebook_vars"), root)
+    return publishing.read_published(spark, root)[1]
 
 
 def labour_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,8 +63,11 @@ def unemployment_risk_scores(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC
     return sample.select("YEAR", "SERIAL", "PERNUM", score.alias("score"))
 
 
-def _poisson_one(u: Column, max_k: int = 12) -> Column:
-    """Poisson(1) draw from a uniform u by inverting its cumulative distribution."""
+def _poisson_one(u: Column, max_k: int = 18) -> Column:
+    """Poisson(1) draw from a uniform u by inverting its cumulative distribution.
+
+    Draws above ``max_k`` are rarer than the 53 bits of ``u`` can tell.
+    """
     cdf, term, out = 0.0, math.exp(-1.0), None
     for k in range(max_k):
         cdf += term
@@ -79,19 +82,21 @@ def bootstrap_standard_errors(persons: DataFrame, replicates: int = 200, seed: i
 
     A Poisson bootstrap that resamples households: each household gets, per
     replicate, a Poisson(1) multiplier derived from a hash of (year, serial,
-    replicate, seed), so replicates are reproducible and need no shuffle of
-    rows.  Each row is expanded to the replicates inside the scan, and the
-    per-(year, replicate) totals are combined map-side, so only
-    years x replicates partial sums are shuffled.
+    replicate, seed), so replicates are reproducible.  Persons are first
+    summed to their household; households without anyone in the labour force
+    change no replicate and drop out.  The per-(year, replicate) totals are
+    combined map-side, so only years x replicates partial sums are shuffled.
     """
-    young = persons.where(P.young(spec)).select("YEAR", "SERIAL", "EMPSTAT", "LABFORCE", spec.weight)
-    rep = young.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+    weight = F.col(spec.weight)
+    homes = (persons.where(P.young(spec)).groupBy("YEAR", "SERIAL")
+             .agg(F.sum(F.when(P.unemployed(spec), weight)).alias("_out"), F.sum(F.when(P.in_labour_force(spec), weight)).alias("_all"))
+             .where("_out IS NOT NULL OR _all IS NOT NULL"))
+    rep = homes.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
     h = F.xxhash64("YEAR", "SERIAL", "rep", F.lit(seed))
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    mw = _poisson_one(u) * F.col(spec.weight)
+    times = _poisson_one(u)
     per_rep = (rep.groupBy("YEAR", "rep")
-               .agg(F.sum(F.when(P.unemployed(spec), mw)).alias("U"),
-                    F.sum(F.when(P.in_labour_force(spec), mw)).alias("D"))
+               .agg(F.sum(times * F.col("_out")).alias("U"), F.sum(times * F.col("_all")).alias("D"))
                .withColumn("rate", F.try_divide(F.lit(100.0) * F.col("U"), F.col("D"))))
     alpha = (1.0 - level) / 2.0
     spread = (per_rep.groupBy("YEAR")
@@ -151,3 +156,59 @@ SELECT YEAR, CASE WHEN ANY_VALUE(found) > 0 THEN ROUND(ANY_VALUE(r), 1) END AS y
        THEN SQRT(ANY_VALUE(n) / (ANY_VALUE(n) - 1) * SUM(z * z)) END AS standard_error
 FROM z JOIN t USING (YEAR) LEFT JOIN n USING (YEAR) GROUP BY YEAR ORDER BY YEAR
 """
+
+
+def gap_change_significance(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Whether the gap between young and adult unemployment changed by more than sampling error, in one row.
+
+    Households are the sampling units, as in :func:`unemployment_linearized_errors`: each adds the
+    square of what its members move the gap by.  The two surveys are taken as independent.  A year
+    without a gap, or with fewer than two weighted households, leaves the verdict open (null).
+    """
+    first, last = spec.compared_years
+    weight = F.col(spec.weight).cast(WEIGHT_DECIMAL)
+    groups = {"young": P.young(spec), "all": P.adult(spec)}
+    sums = {f"{name}_{part}": F.sum(F.when(who & status, weight))
+            for name, who in groups.items() for part, status in (("out", P.unemployed(spec)), ("in", P.in_labour_force(spec)))}
+    homes = (persons.where(F.col("YEAR").isin(first, last)).groupBy(*spec.household_key)
+             .agg(*[c.alias(name) for name, c in sums.items()], F.count(spec.weight).alias("weights")))
+    years = homes.groupBy("YEAR").agg(*[F.sum(name).cast("double").alias(f"year_{name}") for name in sums],
+                                      F.count_if(F.col("weights") > 0).alias("n"))
+    rate = {name: F.try_divide(F.lit(100.0) * F.col(f"year_{name}_out"), F.col(f"year_{name}_in")) for name in groups}
+    own = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    moved = {name: F.try_divide(F.lit(100.0) * own(f"{name}_out") - rate[name] * own(f"{name}_in"), F.col(f"year_{name}_in")) for name in groups}
+    move = moved["young"] - moved["all"]
+    errors = (homes.join(F.broadcast(years), "YEAR").groupBy("YEAR", "n", (rate["young"] - rate["all"]).alias("gap"))  # two years
+              .agg(F.sum(move * move).alias("squares"))
+              .withColumn("variance", F.when(F.col("n") >= 2, F.col("squares") * F.try_divide(F.col("n").cast("double"), F.col("n") - 1))))
+    at = lambda value, year: F.max(F.when(F.col("YEAR") == year, F.col(value)))
+    one = errors.agg(at("gap", first).alias("a"), at("gap", last).alias("b"), at("variance", first).alias("va"), at("variance", last).alias("vb"))
+    one = one.select(F.col("a").alias(f"gap_{first}"), F.col("b").alias(f"gap_{last}"), (F.col("b") - F.col("a")).alias("change_points"),
+                     F.sqrt(F.col("va") + F.col("vb")).alias("standard_error"))
+    side = 1.96 * F.col("standard_error")
+    return (one.withColumn("low", F.col("change_points") - side).withColumn("high", F.col("change_points") + side)
+            .withColumn("verdict", F.when(F.col("low") > 0, "widened").when(F.col("high") < 0, "narrowed").when(F.col("low").isNotNull(), "unclear")))
+
+
+GAP_CHANGE_SIGNIFICANCE_SQL = """
+WITH p AS (
+  SELECT YEAR, SERIAL, AGE BETWEEN 22 AND 27 AS young, COALESCE(ASECWT, 0) AS w, ASECWT,
+    CASE WHEN EMPSTAT IN (20, 21, 22) THEN 1 ELSE 0 END AS u, CASE WHEN LABFORCE = 2 THEN 1 ELSE 0 END AS l
+  FROM persons WHERE AGE >= 22 AND YEAR IN (2019, 2024)),
+t AS (
+  SELECT YEAR, SUM(w * l) AS da, 100 * SUM(w * u) / NULLIF(SUM(w * l), 0) AS ra,
+    SUM(w * l) FILTER (WHERE young) AS dy, 100 * SUM(w * u) FILTER (WHERE young) / NULLIF(SUM(w * l) FILTER (WHERE young), 0) AS ry,
+    COUNT(ASECWT) FILTER (WHERE young AND u = 1) > 0 AS found
+  FROM p GROUP BY YEAR),
+n AS (SELECT YEAR, COUNT(DISTINCT SERIAL) AS n FROM persons WHERE ASECWT IS NOT NULL GROUP BY YEAR),
+z AS (
+  SELECT YEAR, SERIAL, COALESCE(SUM(w * (100 * u - ry * l)) FILTER (WHERE young), 0) / ANY_VALUE(NULLIF(dy, 0))
+    - SUM(w * (100 * u - ra * l)) / ANY_VALUE(NULLIF(da, 0)) AS z
+  FROM p JOIN t USING (YEAR) GROUP BY YEAR, SERIAL),
+v AS (
+  SELECT YEAR, CASE WHEN ANY_VALUE(found) THEN ANY_VALUE(ry - ra) END AS gap,
+    CASE WHEN ANY_VALUE(found) AND ANY_VALUE(n) > 1 THEN ANY_VALUE(n) / (ANY_VALUE(n) - 1) * SUM(z * z) END AS variance
+  FROM z JOIN t USING (YEAR) LEFT JOIN n USING (YEAR) GROUP BY YEAR)
+SELECT a.gap AS gap_2019, b.gap AS gap_2024, b.gap - a.gap AS change_points, SQRT(a.variance + b.variance) AS standard_error
+FROM (SELECT 1) LEFT JOIN v a ON a.YEAR = 2019 LEFT JOIN v b ON b.YEAR = 2024
+"""

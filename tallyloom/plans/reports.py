@@ -148,15 +148,16 @@ def grad_wage_gap_change(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) ->
     return gaps.withColumn("change_dollars", change).withColumn("widened", F.col("change_dollars") > 0)
 
 
-def answer_revisions(persons: DataFrame, revised: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Answers of the labour report that a revised person table would add, remove, change or leave the same.
+def published_answers(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """The labour report without rows that have no survey year, and without answers by sex that lack its label."""
+    report = labour_report(persons.where(F.col("YEAR").isNotNull()), spec)
+    return report.where("question <> 'Q7' OR segment IS NOT NULL")
 
-    Rows without a year take part in no answer, and answers by sex without a sex label are left out.
-    """
+
+def answer_revisions(persons: DataFrame, revised: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Published answers that a revised person table would add, remove, change or leave the same."""
     def answers(table: DataFrame, name: str) -> DataFrame:
-        report = labour_report(table.where(F.col("YEAR").isNotNull()), spec)
-        return report.where("question <> 'Q7' OR segment IS NOT NULL").select(
-            "question", "YEAR", "segment", "metric", F.struct("value").alias(name))
+        return published_answers(table, spec).select("question", "YEAR", "segment", "metric", F.struct("value").alias(name))
 
     key = REPORT_COLUMNS[:-1]
     both = answers(persons, "old").unionByName(answers(revised, "new"), allowMissingColumns=True)
