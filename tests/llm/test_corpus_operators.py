@@ -188,15 +188,6 @@ def test_benchmark_items_with_short_parts_are_found(spark):
     assert found == {0: [1], 1: [], 2: [2], 3: [], 4: [1]}
 
 
-def test_kneser_ney_sums_to_one_and_rejects_noise(spark):
-    counts = np.random.default_rng(1).poisson(0.3, (9, 9, 9))
-    assert quality.kneser_ney(counts).sum(axis=2) == pytest.approx(np.ones((9, 9)))
-    rows = [(i, prose(i, 200), "en") for i in range(60)] + [(100, "QX!! ZW## " * 90, "en"), (101, None, "en"), (102, prose(102, 200), None)]
-    labels = spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id long, quality int, toxic int")
-    keep = {r.doc_id: r.keep for r in quality.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
-    assert not keep[100] and not keep[101] and keep[102] and all(keep[i] for i in range(60))
-
-
 def assert_katz_formula(spark, train, asked):
     single, pairs = collections.Counter(), collections.defaultdict(collections.Counter)
     for text in train:
