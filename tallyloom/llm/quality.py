@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyloom.llm.storage import stored
-from tallyloom.llm.textarrays import frees_memory
+from tallyloom.llm.textarrays import frees_memory, release_memory
 from tallyloom.sources.tables import read_table
 
 # Trusted documents that the model is trained on, picked by a hash of their ids.
 TRAINING_DOCS = 20_000
+# Ids of trusted documents go to every task if there are up to so many (16 MB), and else meet the texts by id.
+FEW_IDS = 2_000_000
 # A language's threshold is this quantile of its trusted documents' perplexity, times a margin.
 QUANTILE, MARGIN = 0.99, 1.1
 # Bytes of text in a block, on average, and characters whose groups are looked up together.
-BLOCK, PIECE = 1 << 23, 1 << 20
+BLOCK, PIECE = 1 << 22, 1 << 18
 ORDER, BITS, START = 3, 21, 1
 # Groups of an alphabet with up to this many possible ones are found by marking, others by sorting.
 MARKED = 1 << 24
@@ -148,6 +150,7 @@ def perplexity(docs: DataFrame, model: DataFrame, columns: list[str] | None = No
         need = np.zeros(1, np.int64)
         for found, _, _ in _pieces(table.column("text")):
             need = np.unique(np.concatenate([need, found, found & TWO, found >> BITS, found & ONE, (found >> BITS) & ONE]))
+        release_memory()
         return pa.table({"_block": np.full(len(need), table.column("_block")[0].as_py()), "gram": need})
 
     answers = dealt.groupBy("_block").applyInArrow(asked, "_block long, gram long").join(model, "gram")
@@ -161,6 +164,7 @@ def perplexity(docs: DataFrame, model: DataFrame, columns: list[str] | None = No
         for found, event, row in _pieces(table.column("text")):
             total += np.bincount(row, _scores(found, gram, p, g)[event], len(table))
             length += np.bincount(row, minlength=len(table))
+        release_memory()
         value = np.exp(-total / np.maximum(length, 1))
         return table.select(columns).append_column("perplexity", pa.array(value, pa.float64(), mask=length == 0))
 
@@ -186,12 +190,13 @@ def quality(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None
     trusted = trusted_ids(labels)
     sample = trusted.orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_DOCS)  # at most 160 kB of ids
     model = train(docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id"), "left_semi"))
-    scores = stored(perplexity(docs, model, columns), "perplexity")
-    limits = stored(scores.join(trusted, F.col("doc_id") == F.col("_id"), "left_semi").groupBy("lang")
+    near = F.broadcast(trusted) if trusted.count() <= FEW_IDS else trusted  # spares texts a shuffle by id
+    known = docs.select("doc_id", "lang", "text").join(near, F.col("doc_id") == F.col("_id"), "left_semi")
+    limits = stored(perplexity(known, model, ["lang"]).groupBy("lang")
                     .agg((F.percentile_approx("perplexity", QUANTILE, 1000) * MARGIN).alias("_limit"))
                     .withColumnRenamed("lang", "_lang"), "thresholds")
     highest = limits.agg(F.max("_limit")).first()[0]
-    return (scores.join(F.broadcast(limits), F.col("lang") == F.col("_lang"), "left").drop("_lang")  # one row a language
+    return (perplexity(docs, model, columns).join(F.broadcast(limits), F.col("lang") == F.col("_lang"), "left").drop("_lang")  # one row a language
             .withColumn("threshold", F.coalesce("_limit", F.lit(highest).cast("double"))).drop("_limit")
             .withColumn("keep", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))))
 

@@ -19,13 +19,19 @@ _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
 
 
+def release_memory() -> None:
+    """Return unused memory, Arrow's and all other, to the system: workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def frees_memory(make: Callable) -> Callable:
-    """``make`` for mapInArrow, returning Arrow's unused memory after each task: workers outlive their tasks."""
+    """``make`` for mapInArrow, returning unused memory after each task."""
 
     @wraps(make)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from make(batches)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return run
 
