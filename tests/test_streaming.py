@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom import jobs
 from tallyloom.plans.labour import young_unemployment
 from tallyloom.sources import ingest as IN
 from tallyloom.sources.tables import read_persons, read_table
@@ -78,3 +79,22 @@ def test_stream_young_unemployment_equals_batch(spark, landing):
         _move_in(chunk, src, i)
         S.await_all([S.start_young_unemployment(spark, src, out, os.path.join(landing, "ckpt"))])
     assert S.young_unemployment_result(spark, out).collect() == young_unemployment(persons).collect()
+
+
+# Codebook, lines and persons of these tables are made up for the tests.
+def _made_up_lines(spark, folder):
+    """Lines and their codebook, the lines as a folder of two files."""
+    spark.createDataFrame(
+        [("trial_1.xml", "YEAR", 1, 4, 0), ("trial_1.xml", "ASECWT", 5, 7, 1)],
+        "codebook_file string, var_name string, start_pos int, end_pos int, dcml int").write.parquet(f"{folder}/codebook_vars.parquet")
+    rows = [(1, "2023015"), (2, "2024020"), (2, "2024020"), (3, "2024x20"), (4, "2024   ")]
+    lines = spark.createDataFrame(rows, "line_no long, record string")
+    lines.select(F.lit("trial_1.dat.gz").alias("file_name"), "line_no", F.lit("2024-03-01").cast("timestamp_ntz").alias("received_at"),
+                 "record").repartition(2, "record").write.parquet(f"{folder}/extract_lines.parquet")
+    assert len([f for f in os.listdir(f"{folder}/extract_lines.parquet") if f.endswith(".parquet")]) == 2
+
+
+def test_lines_of_a_table_of_several_files_are_ingested(spark, scratch_dir):
+    _made_up_lines(spark, scratch_dir)
+    got = jobs.stream_ingest_lines(spark, scratch_dir).collect()
+    assert sorted(map(tuple, got), key=repr) == [(2023, 1.5), (2024, 2.0), (2024, None)]
