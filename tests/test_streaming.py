@@ -98,3 +98,9 @@ def test_lines_of_a_table_of_several_files_are_ingested(spark, scratch_dir):
     _made_up_lines(spark, scratch_dir)
     got = jobs.stream_ingest_lines(spark, scratch_dir).collect()
     assert sorted(map(tuple, got), key=repr) == [(2023, 1.5), (2024, 2.0), (2024, None)]
+
+
+def test_lines_of_a_table_of_several_files_are_counted(spark, scratch_dir):
+    _made_up_lines(spark, scratch_dir)
+    got = jobs.stream_line_quality(spark, scratch_dir).first()
+    assert (got.lines, got.distinct_lines, got.repeated_lines, got.malformed_lines) == (5, 4, 1, 1)
