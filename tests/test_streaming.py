@@ -104,3 +104,10 @@ def test_lines_of_a_table_of_several_files_are_counted(spark, scratch_dir):
     _made_up_lines(spark, scratch_dir)
     got = jobs.stream_line_quality(spark, scratch_dir).first()
     assert (got.lines, got.distinct_lines, got.repeated_lines, got.malformed_lines) == (5, 4, 1, 1)
+
+
+def test_persons_of_a_table_of_several_files_are_rated(spark, scratch_dir):
+    rows = spark.createDataFrame([(2024, 25, 10, 2, 3.0), (2024, 22, 21, 2, 1.0), (2024, 28, 21, 2, 9.0)],
+                                 "YEAR long, AGE long, EMPSTAT long, LABFORCE long, ASECWT double")
+    rows.repartition(2, "AGE").write.parquet(f"{scratch_dir}/persons.parquet")
+    assert list(map(tuple, jobs.stream_young_unemployment(spark, scratch_dir).collect())) == [(2024, 25.0)]
