@@ -10,7 +10,8 @@ rows, the per-(id, year) row count and the ``lead`` to the next year are all
 keyed by a superset of the id, so Spark reuses that partitioning.  Rows of
 one id are few (one per survey), and the unlinkable id 0, which holds a
 large share of the table, is removed before the exchange.  No pairs are
-formed beyond the one next row of each id.
+formed beyond the one next row of each id.  The exchange has more partitions
+for a larger table, so the memory of a task stays bounded.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
+from tallyloom.sources.tables import partitions_for
 
 
 def consecutive_pairs(persons: DataFrame, id_col: str, columns: list[str],
@@ -29,7 +31,7 @@ def consecutive_pairs(persons: DataFrame, id_col: str, columns: list[str],
     """
     linked = persons.where(F.col(id_col).isNotNull() & (F.col(id_col) != 0))
     needed = dict.fromkeys([id_col, year, *spec.person_key, *columns])
-    rows = linked.select(*needed).repartition(id_col).dropDuplicates(list(dict.fromkeys([id_col, *spec.person_key])))
+    rows = linked.select(*needed).repartition(partitions_for(persons), id_col).dropDuplicates(list(dict.fromkeys([id_col, *spec.person_key])))
     per_year = Window.partitionBy(id_col, year)
     single = (rows.withColumn("_n", F.count(F.lit(1)).over(per_year))
               .where(F.col("_n") == 1))

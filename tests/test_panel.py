@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.plans import panel as PN
+from tallyloom.sources import tables
 from tallyloom.sources.tables import read_persons
 from tests.conftest import tables_dir
 from tests.oracle import assert_same
@@ -25,3 +27,21 @@ def test_transitions_sum_to_pairs(spark):
     pairs = PN.linked_person_pairs(persons).count()
     total = PN.employment_transitions(persons).groupBy().sum("persons").first()[0]
     assert total == pairs
+
+
+def _one_pair_each(spark, n):
+    """``n`` persons in two consecutive surveys, the later row a year older and of another sex."""
+    code = lambda name, value: F.lit(value).cast("long").alias(name)
+    ids = spark.range(1, n + 1).crossJoin(spark.range(2))
+    later = F.col("later")
+    return ids.toDF("person", "later").select(
+        (2023 + later).alias("YEAR"), code("MONTH", 3), F.col("person").alias("SERIAL"), code("PERNUM", 1), F.col("person").alias("CPSIDP"),
+        F.col("person").alias("CPSIDV"), (25 + later).alias("AGE"), (1 + later).alias("SEX"), code("EMPSTAT", 10), code("INCWAGE", 1000),
+        F.lit(2.0).alias("ASECWT"), code("EDUC", 111), (1 + later).alias("OCC"))
+
+
+@pytest.mark.parametrize("pairs", [PN.inconsistent_links])
+def test_larger_tables_are_linked_in_more_partitions(spark, monkeypatch, pairs):
+    monkeypatch.setattr(tables, "TASK_ROWS", 50)
+    got = pairs(_one_pair_each(spark, 1000))
+    assert got.rdd.getNumPartitions() == 40 and got.count() == 1000
