@@ -40,7 +40,7 @@ def _one_pair_each(spark, n):
         F.lit(2.0).alias("ASECWT"), code("EDUC", 111), (1 + later).alias("OCC"))
 
 
-@pytest.mark.parametrize("pairs", [PN.inconsistent_links])
+@pytest.mark.parametrize("pairs", [PN.inconsistent_links, PN.linked_person_pairs])
 def test_larger_tables_are_linked_in_more_partitions(spark, monkeypatch, pairs):
     monkeypatch.setattr(tables, "TASK_ROWS", 50)
     got = pairs(_one_pair_each(spark, 1000))
