@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
 from tallyloom.sources.codebook import newest_layout, strip_suffix
 from tallyloom.sources.ingest import IngestReport, write_extract
-from tallyloom.sources.tables import require_weight, work_dir
+from tallyloom.sources.tables import TASK_ROWS, require_weight, work_dir
 
 VARIABLE = """_name string, _dcml int, location struct<_StartPos: int, _EndPos: int, _width: int>, labl string, txt string,
 varFormat struct<_type: string>, catgry array<struct<catValu: string, labl: string>>"""
@@ -55,14 +55,14 @@ def read_codebooks(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, record`` of one gzipped text file, whose lines end at line feeds only.
 
-    A gzipped file can't be split: one task unpacks it, once, and deals its numbered lines out to
-    a table that many tasks decode.
+    A gzipped file can't be split: one task unpacks it, once, and writes its numbered lines to a
+    table of several files that many tasks decode.  It holds no more than a part of a file.
     """
     text = spark.read.option("lineSep", "\n").text(path)
     lines = text.select(F.lit(os.path.basename(path)).alias("file_name"),
                         (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("record"))
     staged = work_dir(spark, "delivered-lines")
-    lines.repartition("line_no").write.parquet(staged)
+    lines.write.option("maxRecordsPerFile", TASK_ROWS).parquet(staged)
     return spark.read.schema(lines.schema).parquet(staged)
 
 

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tallyloom.sources import codebook as C
+from tallyloom.sources import delivery
 from tallyloom.sources.delivery import ingest_delivery, read_codebooks
 from tallyloom.sources.tables import read_person_table
 
@@ -77,3 +78,11 @@ def test_nothing_is_written_without_a_codebook_its_data_or_the_weight(spark, scr
     with pytest.raises(ValueError, match="ASECWT"):
         ingest(spark, scratch_dir)
     assert not os.path.exists(f"{scratch_dir}/out")
+
+
+def test_unpacked_lines_are_held_in_parts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(delivery, "TASK_ROWS", 100)
+    deliver(scratch_dir, "trial_1", "".join(f"2024{i:03}01\n" for i in range(950)))
+    lines = delivery.read_lines(spark, f"{scratch_dir}/trial_1.dat.gz")
+    assert len(lines.inputFiles()) == 10
+    assert [(r.line_no, r.record) for r in lines.orderBy("line_no").collect()] == [(i + 1, f"2024{i:03}01") for i in range(950)]
