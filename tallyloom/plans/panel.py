@@ -17,6 +17,7 @@ from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
 from tallyloom.operators.linkage import consecutive_pairs
 from tallyloom.operators.quantiles import exact_quantiles
 from tallyloom.operators.raking import numbered, raking_factors
+from tallyloom.sources.ingest import dedupe_persons
 
 PAIR_COLUMNS = ["AGE", "SEX", "EMPSTAT", "INCWAGE", "ASECWT"]
 
@@ -176,7 +177,7 @@ def linked_weights(persons: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataF
     names = ["_age", "_sex", "_degree", "_status"]
     pairs = consecutive_pairs(persons, "CPSIDV", ["AGE", "SEX", "EDUC", "EMPSTAT", "ASECWT"], spec=spec)
     linked = pairs.where("ASECWT_1 > 0").select("CPSIDV", "YEAR", F.col("ASECWT_1").alias("ASECWT"), *classes("_1"))
-    base = (persons.where(weight > 0).dropDuplicates(list(spec.person_key))
+    base = (dedupe_persons(persons.where(weight > 0), spec)
             .select("YEAR", F.lit(None).cast("double").alias("own"), weight.alias("all"), *classes()))
     cells = (base.unionByName(linked.select("YEAR", F.col("ASECWT").alias("own"), F.lit(None).cast("double").alias("all"), *names))
              .groupBy("YEAR", *names).agg(F.coalesce(weight_total("own"), F.lit(0.0)).alias("own"), F.coalesce(weight_total("all"), F.lit(0.0)).alias("all")))

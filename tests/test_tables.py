@@ -5,6 +5,8 @@ import glob
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tallyloom.sources import tables
+from tallyloom.sources.ingest import dedupe_persons
 from tallyloom.sources.tables import read_person_table, write_by_year
 
 
@@ -48,3 +50,10 @@ def test_looking_up_a_household_skips_most_row_groups(spark, scratch_dir):
     assert groups > 8 and scanned_rows(found) < n / 4
     # Ids that lie between others but don't occur are ruled out by the Bloom filter.
     assert scanned_rows(read_person_table(spark, f"{scratch_dir}/persons").where(F.col("CPSID") == one + 1)) < n / 4
+
+
+def test_copies_in_larger_tables_are_dropped_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 50)
+    rows = spark.range(2000).select(*[(F.col("id") % 1000).alias(c) for c in ("YEAR", "MONTH", "SERIAL", "PERNUM", "AGE")])
+    got = dedupe_persons(rows)
+    assert got.rdd.getNumPartitions() == 40 and got.count() == 1000
