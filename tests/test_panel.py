@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import linkage
 from tallyloom.plans import panel as PN
 from tallyloom.sources import tables
 from tallyloom.sources.tables import read_persons
@@ -45,3 +46,12 @@ def test_larger_tables_are_linked_in_more_partitions(spark, monkeypatch, pairs):
     monkeypatch.setattr(tables, "TASK_ROWS", 50)
     got = pairs(_one_pair_each(spark, 1000))
     assert got.rdd.getNumPartitions() == 40 and got.count() == 1000
+
+
+def test_job_moves_of_larger_tables_are_counted_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 50)
+    sizes = []
+    monkeypatch.setattr(linkage, "partitions_for", lambda rows: sizes.append(tables.partitions_for(rows)) or sizes[-1])
+    occupations = spark.createDataFrame([(1, 73), (2, 111)], "OCC long, entry_educ long")
+    got = PN.degree_job_moves(_one_pair_each(spark, 1000), occupations).collect()
+    assert sizes == [40] and list(map(tuple, got)) == [(2023, "degree_job", 1000, 2000.0, 100.0)]
