summarize_columns_exact: count each distinct value once, without its statistics

Symptom: on large person tables the exact column profile spilled to disk while it looked for distinct values.
Evidence: range, mean and spread moved with every distinct value (4,436 of 7,320 MB shuffled on 29.8 million persons), and the quartiles counted and sorted the same values again.
Fix: statistics are summed apart; each distinct value is stored once with its count, for distinct counts and quartiles; linear quantiles sort only the partitions that hold a wanted rank.
Effect: at 1 GB of input CPU 1873 -> 1051 s, shuffle 6.96 -> 1.58 GB, spill 2.75 -> 0.83 GB, read 1.78 -> 3.36 GB, longest task 68 -> 48 s, peak JVM execution memory of a task 805 -> 885 MB; at 6 GB of input CPU 9200 -> 4708 s, shuffle 38.36 -> 8.40 GB, spill 19.93 -> 7.51 GB, read 10.67 -> 17.60 GB, longest task 72 -> 54 s, peak JVM execution memory of a task 1242 -> 1376 MB; with hot keys, at 1 GB of input CPU 1720 -> 1125 s, shuffle 6.92 -> 1.58 GB, spill 2.74 -> 0.82 GB, read 1.77 -> 3.36 GB, longest task 69 -> 62 s, peak JVM execution memory of a task 805 -> 885 MB.

@@ -7,13 +7,14 @@ of linked pairs.  :func:`exact_quantiles` instead
 
 1. reduces the input to distinct values with their counts (or weights);
    a value held by a third of all rows becomes one row with a large count;
-2. range-partitions those values and checkpoints them, which pins the
+2. range-partitions those values and stores them, which pins the
    partition boundaries (range partitioning samples, and a recomputation
    could draw different boundaries);
 3. totals each partition per group (a table of at most partitions + groups
    rows), turns the totals into offsets with a window over that small table;
 4. takes a running total inside each partition, adds the partition offset,
-   and keeps the values whose rank interval holds a requested rank.
+   and keeps the values whose rank interval holds a requested rank.  For linear
+   quantiles only the partitions that hold such a rank are sorted.
 
 Every task handles one range partition, so the work and memory per task are
 bounded by the partition size whatever the group sizes.
@@ -21,54 +22,45 @@ bounded by the partition size whatever the group sizes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyloom.functions.estimators import WEIGHT_DECIMAL
-from tallyloom.sources.tables import work_dir
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Checkpoint to the folder the session names; a local session may do without one."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    sc.setCheckpointDir(work_dir(spark, "quantiles"))
-
-
-def _ranked(df: DataFrame, groups: list[str], value: str, measure: Column, partitions: int | None):
-    """Distinct values per group with their measure and cumulative measure, in value order."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = df.groupBy(*groups, value).agg(measure.alias("m"))
-    placed = (counted.repartitionByRange(n_parts, *groups, value)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
-    part_totals = placed.groupBy(*groups, "_pid").agg(F.sum("m").alias("pm"))
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select(*groups, "_pid",
-                                 F.coalesce(F.sum("pm").over(before), F.lit(0)).alias("offset"),
-                                 )
-    totals = part_totals.groupBy(*groups).agg(F.sum("pm").alias("total"))
+from tallyloom.llm.storage import stored
+
+
+def _ranked(counted: DataFrame, groups: list[str], value: str, partitions: int | None,
+            holds: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+    """Values per group with their measure ``m``, cumulative measure and the group's total.
+
+    ``holds`` tells whether ranks from a start to an end are wanted; partitions without any are left out.
+    """
+    n_parts = partitions or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = stored(counted.repartitionByRange(n_parts, *groups, value).withColumn("_pid", F.spark_partition_id()), "quantiles")
+    group = Window.partitionBy(*groups)
+    before = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (placed.groupBy(*groups, "_pid").agg(F.sum("m").alias("pm"))
+             .withColumn("offset", F.coalesce(F.sum("pm").over(before), F.lit(0)))
+             .withColumn("total", F.sum("pm").over(group)))
+    if holds is not None:
+        parts = parts.where(holds(F.col("offset"), F.col("offset") + F.col("pm")))
+        wanted = [r["_pid"] for r in parts.select("_pid").distinct().collect()]
+        placed = placed.where(F.col("_pid").isin(wanted))
     running = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     # A group whose key is NULL is a group like any other, so keys are compared null-safely.
-    def same(side: str) -> Column:
-        return reduce(lambda a, b: a & b, [F.col(f"v.{g}").eqNullSafe(F.col(f"{side}.{g}")) for g in groups], F.lit(True))
-
-    return (placed.withColumn("run", F.sum("m").over(running)).alias("v")
-            .join(offsets.alias("o"), (F.col("v._pid") == F.col("o._pid")) & same("o"))
-            .join(totals.alias("t"), same("t"))
-            .select("v.*", "t.total", (F.col("o.offset") + F.col("v.run")).alias("cum")))
+    same = [F.col(f"v.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("_pid", *groups)]
+    return (placed.withColumn("run", F.sum("m").over(running)).alias("v").join(parts.alias("p"), same)
+            .select("v.*", "p.total", (F.col("p.offset") + F.col("v.run")).alias("cum")))
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float],
                     method: str = "linear", weight: str | None = None,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, count: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group; one output row per (group, q).
 
     ``method="linear"``: unweighted, interpolating between the order
@@ -79,19 +71,32 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float
     (rows with value <= v) reaches q times the group's total weight.  Weights
     are summed as decimals, so the comparison is exact.
 
+    ``count`` names a column that tells how many equal values a row of a linear
+    quantile stands for; such rows are not grouped by value again.
+
     NULL values are ignored.  The output columns are the groups, ``q`` and
     ``value`` (double for linear, the input type for weighted).
     """
     base = df.where(F.col(value).isNotNull())
     q_arr = F.array(*[F.lit(q) for q in qs])
     if method == "linear":
-        cum = _ranked(base, groups, value, F.count(F.lit(1)), partitions)
-        # 0-based rank interval of a value: [cum - m, cum).
-        with_q = cum.withColumn("q", F.explode(q_arr))
-        pos = F.col("q") * (F.col("total") - 1)
-        lo = F.floor(pos)
-        hi = F.least(lo + 1, F.col("total") - 1)
+        counted = (base.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("m")) if count is None
+                   else base.select(*groups, value, F.col(count).alias("m")))
+        total = F.col("total")
+
+        def ranks(q: Column) -> tuple[Column, Column, Column]:
+            """The 0-based position, and the ranks on both sides of it."""
+            pos = q * (total - 1)
+            return pos, F.floor(pos), F.least(F.floor(pos) + 1, total - 1)
+
+        def holds(start: Column, end: Column) -> Column:
+            """Whether the 0-based ranks [start, end) hold one that a quantile needs."""
+            return reduce(lambda a, b: a | b, [(r >= start) & (r < end) for q in qs for r in ranks(F.lit(q))[1:]])
+
+        cum = _ranked(counted, groups, value, partitions, holds)
         start, end = F.col("cum") - F.col("m"), F.col("cum")
+        with_q = cum.where(holds(start, end)).withColumn("q", F.explode(q_arr))
+        pos, lo, hi = ranks(F.col("q"))
         hit_lo = (lo >= start) & (lo < end)
         hit_hi = (hi >= start) & (hi < end)
         picked = (with_q.where(hit_lo | hit_hi)
@@ -106,7 +111,8 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float
         if weight is None:
             raise ValueError("weighted quantiles need a weight column")
         base = base.where(F.col(weight).isNotNull() & (F.col(weight) > 0))
-        cum = _ranked(base, groups, value, F.sum(F.col(weight).cast(WEIGHT_DECIMAL)), partitions)
+        counted = base.groupBy(*groups, value).agg(F.sum(F.col(weight).cast(WEIGHT_DECIMAL)).alias("m"))
+        cum = _ranked(counted, groups, value, partitions)
         with_q = cum.withColumn("q", F.explode(q_arr))
         target = F.col("q").cast(DecimalType(6, 5)) * F.col("total")
         hit = (F.col("cum") - F.col("m") < target) & (F.col("cum") >= target)

@@ -15,9 +15,11 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tallyloom.functions.estimators import weight_total
 from tallyloom.functions.spec import DEFAULT_SPEC, SurveySpec
+from tallyloom.llm.storage import stored
 from tallyloom.operators.quantiles import exact_quantiles
 from tallyloom.operators.sketches import LOG_REGISTERS, SIZE, merged
 from tallyloom.sources.codebook import codebook_value_labels, newest_codebook
+from tallyloom.sources.tables import partitions_for
 
 
 def extract_summary(persons: DataFrame) -> DataFrame:
@@ -118,25 +120,29 @@ def summarize_columns(persons: DataFrame) -> DataFrame:
 def summarize_columns_exact(persons: DataFrame) -> DataFrame:
     """Exact profile of every column, for comparison against another engine.
 
-    The table is unpivoted to (column_name, value) so that exact distinct
-    counts and interpolated quartiles run as ordinary distributed
-    aggregations keyed by column, with the quartiles found by the bucketed
-    exact-quantile operator rather than by one task holding a column's values.
+    The table is unpivoted to (column_name, value).  Range, mean and spread need only a few
+    numbers for each column and task.  Each distinct value is counted once and stored with
+    its count; distinct counts and quartiles both come from there, the quartiles by the
+    bucketed exact-quantile operator rather than by one task holding a column's values.
     """
     long = _long_values(persons)
     stats = (long.groupBy("column_name")
              .agg(F.min("value").alias("min"), F.max("value").alias("max"),
-                  F.count_distinct(_distinct_key()).alias("distinct_count"),
                   F.avg("value").alias("avg"), F.stddev_samp("value").alias("std"),
                   F.count(F.lit(1)).alias("count"),
                   F.count_if(F.col("value").isNull()).alias("null_count")))
-    quart = (exact_quantiles(long.where(F.col("value").isNotNull()), ["column_name"], "value",
-                             [0.25, 0.5, 0.75], method="linear")
+    # An integer gives its double back, so only one of the two moves with a value.
+    whole = F.col("whole").cast("double")
+    values = stored(long.groupBy("column_name", "whole", F.when(whole == F.col("value"), None).otherwise(F.col("value")).alias("value"))
+                    .agg(F.count(F.lit(1)).alias("rows")), "column-values").withColumn("value", F.coalesce("value", whole))
+    distinct = values.groupBy("column_name").agg(F.count(_distinct_key()).alias("distinct_count"))
+    quart = (exact_quantiles(values, ["column_name"], "value", [0.25, 0.5, 0.75], method="linear",
+                             partitions=partitions_for(values), count="rows")
              .groupBy("column_name")
              .pivot("q", [0.25, 0.5, 0.75])
              .agg(F.first("value")))
     quart = quart.toDF("column_name", "q25", "q50", "q75")
-    joined = (stats.join(quart, "column_name", "left")
+    joined = (stats.join(distinct, "column_name").join(quart, "column_name", "left")
               .select("column_name", "min", "max", "distinct_count", "avg", "std",
                       "q25", "q50", "q75", "count", "null_count"))
     return _a_row_per_column(joined.withColumn("distinct_count", F.when(F.col("min").isNotNull(), F.col("distinct_count"))), persons)

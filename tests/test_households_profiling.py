@@ -76,6 +76,18 @@ def test_columns_without_values_have_no_statistics(spark):
         assert [r.column_name for r in gone] == ["ASECWT", "YEAR"] and all(r["count"] == 0 and r.q50 is None for r in gone)
 
 
+def test_exact_profile_of_repeated_null_and_large_values(spark):
+    rows = [(2**60, 0.5), (2**60 + 1, None), (2**60 + 1, -0.0), (None, 0.0), (None, None), (2**60 + 1, 0.5)]
+    found = PR.summarize_columns_exact(spark.createDataFrame(rows, "CPSIDP long, ASECWT double"))
+    ids, weights = found.select("distinct_count", "q25", "q50", "q75", "count", "null_count").collect()
+    assert tuple(ids) == (2, *[float(2**60)] * 3, 6, 2) and tuple(weights) == (2, 0.0, 0.25, 0.5, 6, 2)
+
+
+def test_exact_profile_moves_no_statistics_with_each_distinct_value(spark):
+    plan = PR.summarize_columns_exact(read_persons(spark, tables_dir("odd")))._jdf.queryExecution().toString()
+    assert "partial_stddev_samp" in plan and "merge_stddev_samp" not in plan
+
+
 def test_preview_rows(spark):
     persons = read_persons(spark, tables_dir("odd"))
     rows = PR.preview_rows(persons).collect()

@@ -51,6 +51,16 @@ def test_exact_quantiles_match_brute_force(spark, partitions):
             assert wgot[(g, q)] == _weighted(pairs, q)
 
 
+def test_quantiles_of_counted_values(spark):
+    rng = random.Random(3)
+    rows = [(g, rng.choice([None, float(rng.randint(0, 40))]), rng.randint(1, 5)) for g in ("a", None) for _ in range(200)]  # values repeat
+    df = spark.createDataFrame(rows, "g string, v double, n long")
+    got = {(r.g, r.q): r.value for r in exact_quantiles(df, ["g"], "v", [0.0, 0.3, 1.0], partitions=9, count="n").collect()}
+    want = {(g, q): pytest.approx(_linear([v for gg, v, n in rows for _ in range(n) if gg == g and v is not None], q))
+            for g in ("a", None) for q in (0.0, 0.3, 1.0)}
+    assert got == want
+
+
 LAYOUT = Layout("extract_09999.xml", (Field("A", 1, 2, 0), Field("B", 3, 5, 2), Field("C", 6, 6, 0)))
 
 
