@@ -4,7 +4,7 @@ Documents fall into shards.  A phrase that is frequent in the whole corpus is fr
 one shard, at a support lowered in proportion.  So each shard is mined completely: first its words,
 then pairs of frequent words, then longer phrases whose pairs are all frequent.  The phrases found
 in any shard are then counted in all documents, exactly.  Phrases travel as hashes; only frequent
-ones are spelled out, and scored in plain columns.
+ones are spelled out, each from one small group of texts that hold it, and scored in plain columns.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from tallyloom.sources.tables import read_table
 
 LONGEST = 4
 SHARDS = 3
+# Groups of texts, dealt by content.
+PLACES = 256
 # Bytes of text whose phrases are counted together before they move.
 BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -36,7 +38,7 @@ _SALTS = mix(np.arange(1, SHARDS + 1, dtype=np.uint64))
 class Phrases:
     """Phrases of some texts, named by their first word's number; their keys depend on language and words."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, languages: np.ndarray, shards: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, languages: np.ndarray, shards: np.ndarray, places: np.ndarray):
         inside = np.append(~(_BLANK | _BREAK)[data], False)
         cut = np.zeros(len(inside), dtype=bool)
         cut[bounds] = True
@@ -47,7 +49,7 @@ class Phrases:
         self.row = np.searchsorted(bounds, self.begin, side="right") - 1
         self.piece = np.append(0, np.cumsum(_BREAK[data]))[self.begin] + self.row
         self.words = word_hashes(data, self.begin, self.end)
-        self.language, self.salt = languages[self.row], _SALTS[shards[self.row]]
+        self.language, self.salt, self.place = languages[self.row], _SALTS[shards[self.row]], places[self.row]
 
     def starts(self, length: int, part: np.ndarray | None = None, part_length: int = 1) -> np.ndarray:
         """Phrases within one piece; ``part`` marks the phrases of ``part_length`` that may occur in them."""
@@ -103,10 +105,10 @@ def _each_block(docs: DataFrame, start: Callable[[], Callable[[Phrases, pa.Array
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = start()
         for batch in batches:
-            languages, shards = (batch.column(c).to_numpy() for c in ("language", "shard"))
+            languages, shards, places = (batch.column(c).to_numpy() for c in ("language", "shard", "place"))
             for row, data, bounds in slices(batch.column("text"), BLOCK):
                 rows = slice(row, row + len(bounds) - 1)
-                yield make(Phrases(data, bounds, languages[rows].view(np.uint64), shards[rows]), batch.column("lang")[rows])
+                yield make(Phrases(data, bounds, languages[rows].view(np.uint64), shards[rows], places[rows]), batch.column("lang")[rows])
 
     return docs.mapInArrow(run, schema)
 
@@ -128,7 +130,8 @@ def frequent_phrases(docs: DataFrame, support: int) -> DataFrame:
     The empty phrase counts a language's words.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).select(
-        "text", "lang", F.xxhash64("lang").alias("language"), F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int").alias("shard"))
+        "text", "lang", F.xxhash64("lang").alias("language"), F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int").alias("shard"),
+        F.pmod(F.xxhash64("text"), F.lit(PLACES)).alias("place"))
     share = docs.sparkSession.sparkContext.broadcast
     local = -(-support // SHARDS)  # below this in every shard, it is below the support in all of them together
     every = lambda p, n: p.starts(n)
@@ -148,18 +151,29 @@ def frequent_phrases(docs: DataFrame, support: int) -> DataFrame:
 
     good_longer = share(sized_filter(_counted(docs, longer, local, "shard-phrases").select("key")))
 
-    def candidates(p: Phrases) -> list[np.ndarray]:
-        found, fit = [p.keys(every(p, 1), 0)], None
+    def candidates(p: Phrases, lang: pa.Array) -> pa.RecordBatch:
+        """How often each candidate occurs, and the first place that holds it."""
+        at, fit = every(p, 1), None
+        keys, places = [p.keys(at, 0)], [p.place[at]]
         for n, good in enumerate([good_words, good_pairs, *[good_longer] * (LONGEST - 2)], 1):
             at = p.starts(n, fit, n - 1)
-            keys = p.keys(at, n)
-            own = _passing(good, keys, _SALTS)
-            found.append(keys[own])
+            found = p.keys(at, n)
+            own = _passing(good, found, _SALTS)
+            keys.append(found[own])
+            places.append(p.place[at[own]])
             fit = p.marked(at[own])
-        return found
-
-    counts = _counted(docs, candidates, support, "phrase-counts")
+        table = pa.table({"key": np.concatenate(keys).view(np.int64), "place": np.concatenate(places)})
+        counted = table.group_by("key", use_threads=False).aggregate([([], "count_all"), ("place", "min")])
+        return pa.RecordBatch.from_arrays([counted[c].combine_chunks() for c in ("key", "count_all", "place_min")], ["key", "n", "place"])
+
+    counts = (_each_block(docs, lambda: candidates, "key long, n long, place long")
+              .groupBy("key").agg(F.sum("n").alias("n"), F.min("place").alias("place")))
+    counts = stored(counts.where(F.col("n") >= support), "phrase-counts")
+    for used in (good_words, good_pairs, good_longer):  # what was counted is stored
+        used.unpersist()
     frequent = share(sized_filter(counts.select("key")))
+    # A phrase is spelled where its place says, not by every task that meets it.
+    placed = share(sized_filter(counts.select(F.col("key").bitwiseXOR(F.col("place")))))
 
     def speller() -> Callable[[Phrases, pa.Array], pa.RecordBatch]:
         done = np.zeros(0, np.uint64)  # a task spells each phrase once
@@ -171,10 +185,12 @@ def frequent_phrases(docs: DataFrame, support: int) -> DataFrame:
                 at = p.starts(n, fit, n - 1) if n else every(p, 1)
                 keys = p.keys(at, n)
                 own = _passing(frequent, keys)
-                fit = p.marked(at[own]) if n else None
-                keys, first = np.unique(keys[own], return_index=True)
+                at, keys = at[own], keys[own]
+                fit = p.marked(at) if n else None
+                here = _passing(placed, keys ^ p.place[at].view(np.uint64))
+                keys, first = np.unique(keys[here], return_index=True)
                 fresh = np.append(done, 0)[np.searchsorted(done, keys)] != keys
-                keys, at = keys[fresh], at[own][first[fresh]]
+                keys, at = keys[fresh], at[here][first[fresh]]
                 new.append(keys)
                 found.append((pa.array(keys.view(np.int64)), lang.take(pa.array(p.row[at])), p.spelled(at, n)))
             done = np.sort(np.concatenate(new), kind="stable")

@@ -5,7 +5,8 @@ import re
 
 import numpy as np
 
-from tallyloom.llm.collocations import collocations, scored_phrases
+from tallyloom.llm import collocations as module
+from tallyloom.llm.collocations import collocations, frequent_phrases, scored_phrases
 
 
 def expected(rows, support, most):
@@ -55,3 +56,13 @@ def test_scores_are_exact_beyond_64_bits(spark):
     frequent = spark.createDataFrame([("en", "", 10**18), ("en", "a", 2 * big), ("en", "b", big + 1), ("en", "a b", big)], "lang string, phrase string, n long")
     row = scored_phrases(frequent).first()
     assert (row.a, row.l, row.r, row.n, row.score) == (big, 2 * big, big + 1, 10**18, 2_000_000 * big // (3 * big + 1))
+
+
+def test_phrases_are_not_spelled_by_every_task(spark, monkeypatch):
+    steps, each_block = [], module._each_block
+    monkeypatch.setattr(module, "_each_block", lambda *given: steps.append(each_block(*given)) or steps[-1])
+    rows = [("en", f"one two three four number{i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(tasks := 16)
+    found = {r.phrase: r.n for r in frequent_phrases(docs, 300).collect()}
+    assert len(found) == 11 and set(found.values()) == {400, 2000}
+    assert steps[-1].count() < tasks * len(found) / 2
