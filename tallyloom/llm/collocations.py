@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.filters import passes, sized_filter
+from tallyloom.llm.filters import passes_halves, sized_filter
 from tallyloom.llm.storage import stored
 from tallyloom.llm.textarrays import frees_memory, mix, slices, word_hashes
 from tallyloom.sources.tables import read_table
@@ -27,6 +27,8 @@ LONGEST = 4
 SHARDS = 3
 # Groups of texts, dealt by content.
 PLACES = 256
+# A place times this changes both halves of a key.
+BOTH_HALVES = (1 << 32) + 1
 # Bytes of text whose phrases are counted together before they move.
 BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -94,7 +96,7 @@ class Phrases:
 def _passing(bits: Broadcast, keys: np.ndarray, salts: np.ndarray = np.zeros(1, np.uint64)) -> np.ndarray:
     found = np.zeros(len(keys), dtype=bool)
     for salt in salts:
-        found |= passes(bits.value, (keys ^ salt).view(np.int64))
+        found |= passes_halves(bits.value, (keys ^ salt).view(np.int64))
     return found
 
 
@@ -132,24 +134,24 @@ def frequent_phrases(docs: DataFrame, support: int) -> DataFrame:
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).select(
         "text", "lang", F.xxhash64("lang").alias("language"), F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int").alias("shard"),
         F.pmod(F.xxhash64("text"), F.lit(PLACES)).alias("place"))
-    share = docs.sparkSession.sparkContext.broadcast
+    share = lambda keys: docs.sparkSession.sparkContext.broadcast(sized_filter(keys, halves=True))
     local = -(-support // SHARDS)  # below this in every shard, it is below the support in all of them together
     every = lambda p, n: p.starts(n)
 
     words = _counted(docs, lambda p: [p.in_shard(every(p, 1), 1)], local, "shard-words")
-    good_words = share(sized_filter(words.select("key")))
+    good_words = share(words.select("key"))
 
     def pairs(p: Phrases) -> list[np.ndarray]:
         return [p.in_shard(p.starts(2, _passing(good_words, p.in_shard(every(p, 1), 1))), 2)]
 
-    good_pairs = share(sized_filter(_counted(docs, pairs, local, "shard-pairs").select("key")))
+    good_pairs = share(_counted(docs, pairs, local, "shard-pairs").select("key"))
 
     def longer(p: Phrases) -> list[np.ndarray]:
         at = every(p, 2)
         fit = p.marked(at[_passing(good_pairs, p.in_shard(at, 2))])
         return [p.in_shard(p.starts(n, fit, 2), n) for n in range(3, LONGEST + 1)]
 
-    good_longer = share(sized_filter(_counted(docs, longer, local, "shard-phrases").select("key")))
+    good_longer = share(_counted(docs, longer, local, "shard-phrases").select("key"))
 
     def candidates(p: Phrases, lang: pa.Array) -> pa.RecordBatch:
         """How often each candidate occurs, and the first place that holds it."""
@@ -167,13 +169,13 @@ def frequent_phrases(docs: DataFrame, support: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([counted[c].combine_chunks() for c in ("key", "count_all", "place_min")], ["key", "n", "place"])
 
     counts = (_each_block(docs, lambda: candidates, "key long, n long, place long")
-              .groupBy("key").agg(F.sum("n").alias("n"), F.min("place").alias("place")))
+              .groupBy("key").agg(F.min("place").alias("place"), F.sum("n").alias("n")))  # small numbers compress best next to the key
     counts = stored(counts.where(F.col("n") >= support), "phrase-counts")
     for used in (good_words, good_pairs, good_longer):  # what was counted is stored
         used.unpersist()
-    frequent = share(sized_filter(counts.select("key")))
+    frequent = share(counts.select("key"))
     # A phrase is spelled where its place says, not by every task that meets it.
-    placed = share(sized_filter(counts.select(F.col("key").bitwiseXOR(F.col("place")))))
+    placed = share(counts.select(F.col("key").bitwiseXOR(F.col("place") * BOTH_HALVES)))
 
     def speller() -> Callable[[Phrases, pa.Array], pa.RecordBatch]:
         done = np.zeros(0, np.uint64)  # a task spells each phrase once
@@ -187,7 +189,7 @@ def frequent_phrases(docs: DataFrame, support: int) -> DataFrame:
                 own = _passing(frequent, keys)
                 at, keys = at[own], keys[own]
                 fit = p.marked(at) if n else None
-                here = _passing(placed, keys ^ p.place[at].view(np.uint64))
+                here = _passing(placed, keys ^ (p.place[at] * BOTH_HALVES).view(np.uint64))
                 keys, first = np.unique(keys[here], return_index=True)
                 fresh = np.append(done, 0)[np.searchsorted(done, keys)] != keys
                 keys, at = keys[fresh], at[here][first[fresh]]
